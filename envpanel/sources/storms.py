@@ -73,7 +73,7 @@ def parse_issues(raw: DataFrame, first_year: int = 1950) -> DataFrame:
     return flags.where(F.col("bad_date") | F.col("unmapped_type") | F.col("bad_property") | F.col("bad_crops"))
 
 
-def _amount_sql(column: str) -> str:
+def amount_sql(column: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({column}, '{NUMBER_PATTERN}') THEN TRY_CAST({column} AS DOUBLE) "
         f"WHEN regexp_full_match({column}, '{NUMBER_PATTERN}K') "
@@ -96,8 +96,8 @@ TYPED_EVENTS_SQL = f"""
 SELECT event_id, {_EVENT_DAY_SQL} AS begin_day, state, cz_type, cz_name, event_type,
   {taxonomy_sql_case('event_type')} AS event_group,
   injuries_direct, injuries_indirect, deaths_direct, deaths_indirect,
-  {_amount_sql('damage_property')} AS damage_property,
-  {_amount_sql('damage_crops')} AS damage_crops,
+  {amount_sql('damage_property')} AS damage_property,
+  {amount_sql('damage_crops')} AS damage_crops,
   begin_date_time, loaded_at,
   damage_property AS damage_property_text, damage_crops AS damage_crops_text
 FROM (
