@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +66,29 @@ def dataset_tag(data_dir: str) -> str:
 def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Where a job over the tables in ``data_dir`` writes ``parts``, below the shared folder."""
     return "/".join([checkpoint_root(spark), "envpanel", dataset_tag(data_dir), *parts])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_package_on_workers(spark: SparkSession) -> None:
+    """Make ``envpanel`` importable in Python workers (as ``--py-files`` would), once per application.
+
+    Jobs that run Python on executors (grouped forecasts, optimizer passes) pickle functions of
+    this package by reference. A zip of the package is built on the driver and shipped with
+    ``addPyFile``; where the package is already installed on the workers this is harmless.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="envpanel-pkg-"), "envpanel.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
