@@ -72,6 +72,41 @@ def impact_wide(monthly: DataFrame, groups: list[str] | None = None) -> DataFram
     return monthly.groupBy(*IMPACT_KEYS, "year_month").agg(*aggs)
 
 
+def impact_wide_from_events(events: DataFrame, zone_type: str = "C", groups: list[str] | None = None) -> DataFrame:
+    """The same table as ``impact_wide(monthly_impact(events))`` in one aggregation by county and month.
+
+    A group's cell exists when the month has an event of the group; its totals keep the
+    ``SUM(a) + SUM(b)`` arithmetic per group before NULL is taken as 0. Saves the shuffle of the
+    per-group table.
+    """
+    groups = GROUPS if groups is None else groups
+    c = events.where(F.col("cz_type") == zone_type).select(
+        county_key("cz_name").alias("CZ_Name"), county_key("state").alias("State"),
+        month_start("begin_day").alias("year_month"), F.col("event_group").alias("g"),
+        "event_id", "injuries_direct", "injuries_indirect", "deaths_direct", "deaths_indirect",
+        "damage_property", "damage_crops",
+    )
+    pairs = {
+        "Total_Injuries": ("injuries_direct", "injuries_indirect", "bigint"),
+        "Total_Deaths": ("deaths_direct", "deaths_indirect", "bigint"),
+        "Total_Damage": ("damage_property", "damage_crops", "double"),
+    }
+    aggs = []
+    for metric, prefix in METRICS:
+        for g in groups:
+            present = F.max(F.col("g") == g)
+            if metric == "Count_Storm_Events":
+                value = F.count(F.when(F.col("g") == g, F.col("event_id")))
+                kind = "bigint"
+            else:
+                a, b, kind = pairs[metric]
+                value = F.coalesce(
+                    F.sum(F.when(F.col("g") == g, F.col(a))) + F.sum(F.when(F.col("g") == g, F.col(b))), F.lit(0)
+                )
+            aggs.append(F.when(present, value).cast(kind).alias(prefix + g))
+    return c.groupBy(*IMPACT_KEYS, "year_month").agg(*aggs)
+
+
 def wide_metric_table(wide: DataFrame, metric: str, groups: list[str] | None = None) -> DataFrame:
     """The keys and the four group columns of one metric."""
     groups = GROUPS if groups is None else groups

@@ -21,9 +21,10 @@ def storm_monthly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def storm_impact_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly impact pivoted to a column per metric and group; the four metric tables are written.
 
-    The pivot is computed once and written; each metric's table is a projection of it.
+    The pivot is one aggregation straight from the events, written once; each metric's table is
+    a projection of it.
     """
-    wide = impact.impact_wide(impact.monthly_impact(inputs.readable_events(spark, data_dir)))
+    wide = impact.impact_wide_from_events(inputs.readable_events(spark, data_dir))
     written = write_table(wide, job_path(spark, data_dir, "storms", "impact_wide"))
     for metric, _ in impact.METRICS:
         write_table(impact.wide_metric_table(written, metric), job_path(spark, data_dir, "storms", f"wide_{metric.lower()}"))
@@ -32,8 +33,7 @@ def storm_impact_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_disaster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly disaster labels per county: counts, damage, deaths and injuries over the four groups."""
-    wide = impact.impact_wide(impact.monthly_impact(inputs.readable_events(spark, data_dir)))
-    return impact.annual_labels(wide)
+    return impact.annual_labels(impact.impact_wide_from_events(inputs.readable_events(spark, data_dir)))
 
 
 def annual_impact_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:

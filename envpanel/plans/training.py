@@ -32,7 +32,7 @@ def join_labels(features: DataFrame, labels: DataFrame, label_columns: list[str]
 
 
 def annual_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return impact.annual_labels(impact.impact_wide(impact.monthly_impact(inputs.readable_events(spark, data_dir))))
+    return impact.annual_labels(impact.impact_wide_from_events(inputs.readable_events(spark, data_dir)))
 
 
 def training_table(spark: SparkSession, data_dir: str, label_columns: list[str] | None = None) -> DataFrame:

@@ -127,3 +127,13 @@ def test_labels_sum_to_mapped_county_events(spark, odd):
     mapped = events.where((F.col("cz_type") == "C") & (F.col("event_group") != "None")).count()
     total = storms.annual_disaster_labels(spark, odd).agg(F.sum("Disasters_By_Count")).first()[0]
     assert total == mapped
+
+
+def test_wide_from_events_equals_wide_of_monthly_impact(spark, odd):
+    from envpanel.plans import inputs
+
+    events = inputs.readable_events(spark, odd)
+    direct = impact.impact_wide_from_events(events)
+    two_step = impact.impact_wide(impact.monthly_impact(events))
+    cols = direct.columns
+    assert sorted(map(tuple, direct.collect()), key=str) == sorted(map(tuple, two_step.select(*cols).collect()), key=str)
