@@ -194,13 +194,24 @@ def forecast_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(widen_forecasts(forecasts(spark, data_dir)), job_path(spark, data_dir, "forecast", "wide"))
 
 
-def annual_future_features(forecast_rows: DataFrame, first_year: int = BASE_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
-    """Annual means of forecast months per county for the projection years; only complete rows."""
+def annual_future_features(forecast_rows: DataFrame, first_year: int = BASE_YEAR, last_year: int = LAST_YEAR,
+                           negatives: str = "keep") -> DataFrame:
+    """Annual means of forecast months per county for the projection years; only complete rows.
+
+    ``negatives`` treats negative annual values: ``keep`` (default), ``clip`` to 0, or ``abs``.
+    """
     year = F.year("year_month")
+    mean = round_half_even(F.avg("yhat"), 2)
+    if negatives == "clip":
+        mean = F.greatest(mean, F.lit(0.0))
+    elif negatives == "abs":
+        mean = F.abs(mean)
+    elif negatives != "keep":
+        raise ValueError(f"negatives must be keep, clip or abs, not {negatives!r}")
     annual = (
         forecast_rows.where(year.between(first_year, last_year))
         .groupBy(*KEYS, year.alias("year"), "measure")
-        .agg(round_half_even(F.avg("yhat"), 2).alias("value"))
+        .agg(mean.alias("value"))
     )
     wide = panel.widen(annual, [*KEYS, "year"], MEASURES)
     return panel.complete_rows(wide.select(*KEYS, "year", *MEASURES))

@@ -51,17 +51,28 @@ def linear_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, models.Li
 
 
 def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Least-squares coefficients with intercept of disaster counts on the features, and the fit's R-squared."""
-    rows, fit = linear_fit(spark, data_dir)
-    r2 = models.r2_column(rows.withColumn("prediction", fit.predict()), COUNT_LABEL, "prediction")
+    """Least-squares coefficients with intercept of disaster counts on the features, and the fit's R-squared.
+
+    The rows are persisted for the two passes (moments, then the fit's R-squared) and released after.
+    """
+    rows = complete_training_rows(spark, data_dir).withColumn(COUNT_LABEL, F.col(COUNT_LABEL).cast("double")).persist()
+    try:
+        fit = models.fit_linear(rows, MEASURES, COUNT_LABEL)
+        r2 = models.r2_column(rows.withColumn("prediction", fit.predict()), COUNT_LABEL, "prediction")
+    finally:
+        rows.unpersist()
     terms = [("intercept", float(fit.intercept))] + [(f, float(b)) for f, b in zip(MEASURES, fit.coefficients)]
     return spark.createDataFrame([(t, c, r2) for t, c in terms], "term string, coefficient double, train_r2 double")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """R-squared and explained variance of the least-squares predictions on the complete rows."""
-    rows, fit = linear_fit(spark, data_dir)
-    m = models.regression_metrics(rows.withColumn("prediction", fit.predict()), COUNT_LABEL, "prediction")
+    rows = complete_training_rows(spark, data_dir).withColumn(COUNT_LABEL, F.col(COUNT_LABEL).cast("double")).persist()
+    try:
+        fit = models.fit_linear(rows, MEASURES, COUNT_LABEL)
+        m = models.regression_metrics(rows.withColumn("prediction", fit.predict()), COUNT_LABEL, "prediction")
+    finally:
+        rows.unpersist()
     return spark.createDataFrame([("r2", m["r2"]), ("explained_variance", m["explained_variance"])], "metric string, value double")
 
 

@@ -102,3 +102,39 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     """Write ``df`` as CSV parts with or without a header row, and read it back with its schema."""
     df.write.mode(mode).option("header", str(header).lower()).csv(path)
     return df.sparkSession.read.schema(df.schema).option("header", str(header).lower()).csv(path)
+
+
+def read_delivered_csv(
+    spark: SparkSession,
+    paths: str | list[str],
+    name: str,
+    header_names: dict[str, str] | None = None,
+    encoding: str = "UTF-8",
+    null_value: str | None = None,
+) -> DataFrame:
+    """Delivered CSV files with a header, typed to a raw table's declared schema by column name.
+
+    Each path (a file, or a folder of files sharing one header layout) is read on its own as text
+    columns and bound by its header names (``header_names`` maps delivered
+    names such as ``Date Local`` to schema names), so files whose headers come in different
+    orders stay aligned instead of being bound by position; a file missing a schema column is
+    an error. Values are cast with ``try_cast`` (unreadable text becomes NULL); ``encoding`` reads
+    non-UTF-8 deliveries and ``null_value`` names the text that means NULL.
+    """
+    schema = RAW_SCHEMAS[name]
+    reader = spark.read.option("header", "true").option("encoding", encoding).option("mode", "PERMISSIVE")
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    typed = []
+    for path in [paths] if isinstance(paths, str) else list(paths):
+        raw = reader.csv(path)
+        rename = {src: dst for src, dst in (header_names or {}).items() if src in raw.columns}
+        raw = raw.withColumnsRenamed(rename) if rename else raw
+        missing = [f.name for f in schema.fields if f.name not in raw.columns]
+        if missing:
+            raise ValueError(f"{path} lacks columns {missing}")
+        typed.append(raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]))
+    out = typed[0]
+    for t in typed[1:]:
+        out = out.unionByName(t)
+    return out

@@ -137,3 +137,26 @@ def test_wide_from_events_equals_wide_of_monthly_impact(spark, odd):
     two_step = impact.impact_wide(impact.monthly_impact(events))
     cols = direct.columns
     assert sorted(map(tuple, direct.collect()), key=str) == sorted(map(tuple, two_step.select(*cols).collect()), key=str)
+
+
+def test_csv_deliveries_bind_by_header_name(spark, scratch):
+    from envpanel.sources.tables import read_delivered_csv
+
+    # Two made-up yearly files whose headers come in different orders.
+    first = f"{scratch}/y1.csv"
+    second = f"{scratch}/y2.csv"
+    with open(first, "w") as fh:
+        fh.write("list_name,county_name,state_name\nforecast,Alder,Northland\n")
+    with open(second, "w") as fh:
+        fh.write("state_name,list_name,county_name\nSouthland,training,Birch\n")
+    rows = sorted(tuple(r) for r in read_delivered_csv(spark, [first, second], "focus_counties").collect())
+    assert rows == [("forecast", "Alder", "Northland"), ("training", "Birch", "Southland")]
+
+
+def test_csv_round_trip_of_typed_table(spark, odd, scratch):
+    from envpanel.sources.tables import write_csv
+    from envpanel.plans import ingest
+
+    typed = ingest.implausible_weather_values(spark, odd)
+    back = write_csv(typed, f"{scratch}/implausible", header=False)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, typed.collect()), key=str)

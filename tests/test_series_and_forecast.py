@@ -131,3 +131,14 @@ def test_fourier_terms_match_formula(spark):
     t = (dt.date(2015, 3, 1) - dt.date(1970, 1, 1)).days
     assert math.isclose(got.sin_3, math.sin(2 * math.pi * 3 * t / 365.25), abs_tol=1e-9)
     assert math.isclose(got.cos_5, math.cos(2 * math.pi * 5 * t / 365.25), abs_tol=1e-9)
+
+
+def test_future_features_negatives_option(spark):
+    from envpanel.constants import MEASURES
+    from envpanel.plans.forecasting import annual_future_features
+
+    rows = [("A", "S", m, dt.date(2021, 1, 1), -2.0 if m == "NO" else 1.0) for m in MEASURES]
+    df = spark.createDataFrame(rows, "County_Name string, State_Name string, measure string, year_month date, yhat double")
+    assert annual_future_features(df).first().NO == -2.0
+    assert annual_future_features(df, negatives="clip").first().NO == 0.0
+    assert annual_future_features(df, negatives="abs").first().NO == 2.0
