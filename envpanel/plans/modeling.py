@@ -16,7 +16,7 @@ from envpanel.operators import models
 from envpanel.operators import panel
 from envpanel.plans import forecasting
 from envpanel.plans.training import county_year_disaster_counts
-from envpanel.session import job_path
+from envpanel.session import job_path, path_exists
 from envpanel.sources.tables import read_table, write_csv, write_table
 
 SPLIT_SEED = 614
@@ -80,6 +80,10 @@ def forest_path(spark: SparkSession, data_dir: str) -> str:
     return job_path(spark, data_dir, "models", "disaster_forest")
 
 
+# Forests loaded in this process, by application and saved path: a run loads its model once.
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
+
+
 def forest_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count training rows; features with no value anywhere leave their rows out (nothing to impute from)."""
     rows = county_year_disaster_counts(spark, data_dir)
@@ -97,18 +101,21 @@ def fit_and_save_forest(spark: SparkSession, data_dir: str, settings: models.For
     rows = write_table(forest_training_rows(spark, data_dir), job_path(spark, data_dir, "models", "forest_training_rows"))
     rows = rows.repartition(spark.sparkContext.defaultParallelism)
     model = models.fit_forest(rows, settings=settings)
-    model.write().overwrite().save(forest_path(spark, data_dir))
-    return PipelineModel.load(forest_path(spark, data_dir))
+    path = forest_path(spark, data_dir)
+    model.write().overwrite().save(path)
+    loaded = PipelineModel.load(path)
+    _LOADED[(spark.sparkContext.applicationId, path)] = loaded
+    return loaded
 
 
 def load_forest(spark: SparkSession, data_dir: str, retrain: bool = False) -> PipelineModel:
     """The saved forest of this input folder; fitted and saved first when there is none (or on ``retrain``)."""
-    if not retrain:
-        try:
-            return PipelineModel.load(forest_path(spark, data_dir))
-        except Exception as exc:
-            if "Path does not exist" not in str(exc) and "does not exist" not in str(exc).lower():
-                raise
+    key = (spark.sparkContext.applicationId, forest_path(spark, data_dir))
+    if not retrain and key in _LOADED:
+        return _LOADED[key]
+    if not retrain and path_exists(spark, key[1]):
+        _LOADED[key] = PipelineModel.load(key[1])
+        return _LOADED[key]
     return fit_and_save_forest(spark, data_dir)
 
 
