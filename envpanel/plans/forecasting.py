@@ -9,7 +9,6 @@ series' floor and cap.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from envpanel.constants import BASE_YEAR, KEYS, LAST_YEAR, MEASURES, SERIES_KEYS
@@ -20,7 +19,7 @@ from envpanel.operators import series
 from envpanel.operators.joins import bounded_broadcast
 from envpanel.plans import inputs
 from envpanel.plans.panels import MONTHLY_LONG_PANEL_SQL
-from envpanel.session import job_path
+from envpanel.session import job_path, path_exists
 from envpanel.sources.tables import read_table, write_table
 
 PRESSURE = "PRESS"
@@ -135,29 +134,28 @@ def run_forecasts(spark: SparkSession, data_dir: str, plan: fc.ForecastPlan | No
 def forecast_all_series(spark: SparkSession, data_dir: str, resume: bool = False) -> DataFrame:
     """Forecasts of every eligible series, written partitioned by measure, with skipped series reported.
 
-    A fresh run replaces earlier output. With ``resume=True`` the series already in the
-    written table are skipped and only the rest are forecast and appended; each write is one
-    committed Spark job, so a stopped run leaves whole series or none.
+    Two shuffles in all: the raw rows aggregate to monthly history once (written, so nothing
+    upstream is recomputed), and the history is grouped by series once; the grouped fitter
+    applies the history rules, gap fill and bounds to each series itself.
+
+    A fresh run replaces earlier output. With ``resume=True`` the series already in the written
+    table are skipped and only the rest are forecast and appended; each write is one committed
+    Spark job, so a stopped run leaves whole series or none.
     """
     out_path = job_path(spark, data_dir, "forecast", "forecasts")
-    hist = forecast_history(spark, data_dir)
+    hist = write_table(history(spark, data_dir), job_path(spark, data_dir, "forecast", "history"))
     mode = "overwrite"
-    if resume:
-        try:
-            done = spark.read.parquet(out_path).select(*SERIES_KEYS).distinct()
-            hist = hist.join(done, SERIES_KEYS, "left_anti")
-            mode = "append"
-        except AnalysisException:
-            mode = "overwrite"
-    raw = fc.forecast(hist)
-    staged = write_table(raw, job_path(spark, data_dir, "forecast", "staging"))
+    if resume and path_exists(spark, out_path):
+        done = spark.read.parquet(out_path).select(*SERIES_KEYS).distinct()
+        hist = hist.join(done, SERIES_KEYS, "left_anti")
+        mode = "append"
+    plan = fc.ForecastPlan(min_points=series.MIN_POINTS)
+    staged = write_table(fc.forecast(hist, plan), job_path(spark, data_dir, "forecast", "staging"))
     written = write_table(
         fc.predictions(staged).select(*SERIES_KEYS, "year_month", "yhat"),
         out_path, partition_by=["measure"], mode=mode,
     )
-    h = history(spark, data_dir)
-    not_eligible = series.eligibility(h).where(~F.col("eligible")).select(*SERIES_KEYS, F.lit("too_short").alias("reason"))
-    write_table(not_eligible.unionByName(fc.failures(staged)), job_path(spark, data_dir, "forecast", "skipped"))
+    write_table(fc.failures(staged), job_path(spark, data_dir, "forecast", "skipped"))
     return written
 
 

@@ -142,3 +142,20 @@ def test_future_features_negatives_option(spark):
     assert annual_future_features(df).first().NO == -2.0
     assert annual_future_features(df, negatives="clip").first().NO == 0.0
     assert annual_future_features(df, negatives="abs").first().NO == 2.0
+
+
+def test_forecast_job_rows_equal_the_calendar(spark, odd):
+    from envpanel.plans import forecasting
+
+    got = forecasting.forecast_all_series(spark, odd).select("County_Name", "State_Name", "measure", "year_month")
+    want = forecasting.forecast_calendar(spark, odd).select("County_Name", "State_Name", "measure", "year_month")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_resumed_forecast_job_duplicates_nothing(spark, odd):
+    from envpanel.plans import forecasting
+
+    first = forecasting.forecast_all_series(spark, odd).count()
+    again = forecasting.forecast_all_series(spark, odd, resume=True).count()
+    assert first == again
