@@ -8,6 +8,8 @@ series' floor and cap.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,8 +129,13 @@ def forecast_history(spark: SparkSession, data_dir: str, measures: list[str] | N
 
 def run_forecasts(spark: SparkSession, data_dir: str, plan: fc.ForecastPlan | None = None,
                   measures: list[str] | None = None) -> DataFrame:
-    """The forecaster's raw output (predictions and status rows) for the eligible series."""
-    return fc.forecast(forecast_history(spark, data_dir, measures), plan)
+    """The forecaster's raw output (predictions and status rows) for the eligible series.
+
+    The grouped fitter gets raw monthly history and applies the history rules, gap fill and
+    bounds per series, so the plan is one aggregation and one grouping shuffle.
+    """
+    plan = fc.ForecastPlan() if plan is None else plan
+    return fc.forecast(history(spark, data_dir, measures), replace(plan, min_points=series.MIN_POINTS))
 
 
 def forecast_all_series(spark: SparkSession, data_dir: str, resume: bool = False) -> DataFrame:
