@@ -12,7 +12,7 @@ from envpanel.session import job_path
 from envpanel.sources import readings as rd
 from envpanel.sources import weather as wx
 from envpanel.sources.tables import read_table, write_table
-from envpanel.functions.parsing import round_half_even
+from envpanel.functions.parsing import county_key, month_start, round_half_even
 
 
 def monthly_long_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +20,20 @@ def monthly_long_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.monthly_long_panel(inputs.panel_rows(spark, data_dir))
 
 
+def monthly_readings_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means per county, measure and reported unit, so mixed units (lead in ng/m3 next to
+    ug/m3) are visible before the panels average them together. One aggregation with map-side
+    combining; the unit is part of the key, so a hot county is still spread over months."""
+    typed = inputs.typed_readings(spark, data_dir)
+    rows = typed.select(
+        county_key("county_name").alias(KEYS[0]), county_key("state_name").alias(KEYS[1]),
+        "measure", "unit", month_start("day").alias("year_month"), "value",
+    )
+    return rows.groupBy(*KEYS, "measure", "unit", "year_month").agg(
+        F.avg("value").alias("value"), F.count("value").alias("n_values"), F.count(F.lit(1)).alias("n_rows")
+    )
+
+
 def gas_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ozone, NO, CO and so2 per county, anchored on ozone months; written as a table."""
     rows = inputs.panel_rows(spark, data_dir)
@@ -100,6 +114,14 @@ SELECT County_Name, State_Name, measure, year_month, avg(value) AS value, count(
 FROM ({PANEL_ROWS_SQL}) p GROUP BY County_Name, State_Name, measure, year_month
 """
 
+MONTHLY_READINGS_BY_UNIT_SQL = f"""
+SELECT upper(trim(county_name)) AS County_Name, upper(trim(state_name)) AS State_Name, measure,
+  units_of_measure AS unit, date_trunc('month', day)::DATE AS year_month,
+  avg(value) AS value, count(value) AS n_values, count(*) AS n_rows
+FROM ({rd.TYPED_READINGS_SQL}) r WHERE day IS NOT NULL AND measure IS NOT NULL
+GROUP BY ALL
+"""
+
 GAS_MONTHLY_PANEL_SQL = f"""
 WITH m AS ({MONTHLY_LONG_PANEL_SQL})
 SELECT o.County_Name, o.State_Name, o.year_month, n.value AS "NO", c.value AS "CO", s.value AS so2, o.value AS "Ozone"
