@@ -37,22 +37,28 @@ def build_session(master: str | None = None, app_name: str = "envpanel", **conf:
     return builder.getOrCreate()
 
 
+# Folders made for local sessions that have no spark.checkpoint.dir, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a new folder, which is then set on the
-    session and the context; a cluster session without it is an error, since a
-    machine-local folder is not visible to other executors.
+    The setting cannot change once a session runs, so a local session without it gets a new
+    folder of its own, kept for the life of the application; a cluster session without it is an
+    error, since a machine-local folder is not visible to other executors.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="envpanel-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
+        root = _LOCAL_ROOTS.get(sc.applicationId)
+        if root is None:
+            root = tempfile.mkdtemp(prefix="envpanel-")
+            _LOCAL_ROOTS[sc.applicationId] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
 
 

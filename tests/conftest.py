@@ -30,8 +30,6 @@ def spark():
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="envpanel-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
