@@ -160,3 +160,32 @@ def test_csv_round_trip_of_typed_table(spark, odd, scratch):
     typed = ingest.implausible_weather_values(spark, odd)
     back = write_csv(typed, f"{scratch}/implausible", header=False)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, typed.collect()), key=str)
+
+
+def test_csv_delivery_missing_a_column_is_an_error(spark, scratch):
+    import pytest
+
+    from envpanel.sources.tables import read_delivered_csv
+
+    # A made-up delivery whose header lost a column.
+    path = f"{scratch}/short.csv"
+    with open(path, "w") as fh:
+        fh.write("list_name,county_name\nforecast,Alder\n")
+    with pytest.raises(ValueError, match="state_name"):
+        read_delivered_csv(spark, [path], "focus_counties")
+
+
+def test_broadcast_only_under_the_row_bound(spark):
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    probe = spark.range(100).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = probe.join(joins.bounded_broadcast(small, max_rows=100), "k")
+        plain = probe.join(joins.bounded_broadcast(big, max_rows=100), "k")
+        hinted_plan = hinted._jdf.queryExecution().executedPlan().toString()
+        plain_plan = plain._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in hinted_plan
+    assert "BroadcastHashJoin" not in plain_plan
