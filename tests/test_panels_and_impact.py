@@ -189,3 +189,15 @@ def test_broadcast_only_under_the_row_bound(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in hinted_plan
     assert "BroadcastHashJoin" not in plain_plan
+
+
+def test_flagship_plan_is_native_and_pruned(spark, sf0001):
+    import re
+
+    df = training.county_year_disaster_counts(spark, sf0001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", plan)
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    readings_scan = next(s for s in scans if "arithmetic_mean" in s)
+    assert len(readings_scan.split(",")) <= 6
+    assert "local_site_name" not in readings_scan and "event_narrative" not in plan
