@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from envpanel.functions.taxonomy import GROUPS
 from envpanel.operators import impact
@@ -36,6 +37,21 @@ def annual_disaster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.annual_labels(impact.impact_wide_from_events(inputs.readable_events(spark, data_dir)))
 
 
+def event_group_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county and year: the counted (mapped) events and each group's share of them, which shows
+    which groups drive the count label. Shares are NULL when a year counts no events."""
+    wide = impact.impact_wide_from_events(inputs.readable_events(spark, data_dir))
+    prefix = dict(impact.METRICS)["Count_Storm_Events"]
+    counts = wide.groupBy("CZ_Name", "State", F.year("year_month").alias("year")).agg(
+        *[F.sum(F.coalesce(F.col(prefix + g), F.lit(0))).alias(g) for g in GROUPS]
+    )
+    total = sum((F.col(g) for g in GROUPS[1:]), F.col(GROUPS[0]))
+    return counts.select(
+        "CZ_Name", "State", "year", total.cast("bigint").alias("counted_events"),
+        *[F.when(total > 0, F.col(g) / total).alias(f"share_{g}") for g in GROUPS],
+    )
+
+
 def annual_impact_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, state and raw event type: an event count and separate sums of each impact column."""
     return impact.annual_impact_by_type(inputs.readable_events(spark, data_dir))
@@ -87,3 +103,12 @@ SELECT year(begin_day)::INT AS year, state, event_type, count(event_id) AS event
 FROM ({st.TYPED_EVENTS_SQL}) e WHERE begin_day IS NOT NULL
 GROUP BY ALL
 """
+
+_MIX_COUNTS = ", ".join(f"sum(coalesce(Count_Event_Type_Group_{g}, 0)) AS {g}" for g in GROUPS)
+_MIX_TOTAL = " + ".join(GROUPS)
+
+EVENT_GROUP_MIX_SQL = f"""
+SELECT CZ_Name, State, year, ({_MIX_TOTAL})::BIGINT AS counted_events,
+  {', '.join(f"CASE WHEN ({_MIX_TOTAL}) > 0 THEN {g} / ({_MIX_TOTAL}) END AS share_{g}" for g in GROUPS)}
+FROM (SELECT CZ_Name, State, year(year_month)::INT AS year, {_MIX_COUNTS} FROM ({IMPACT_WIDE_SQL}) w GROUP BY ALL)
+"""
