@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from envpanel.session import checkpoint_root, ensure_package_on_workers
 
@@ -40,9 +42,10 @@ def lower_ascii(text):
 def map_texts(docs: DataFrame, rows_of: Callable[[list, list[str]], dict[str, list]], schema: str) -> DataFrame:
     """Apply ``rows_of(ids, texts) -> columns`` to every Arrow batch of an :func:`id_and_text` frame."""
     ensure_package_on_workers(docs.sparkSession)
+    types = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict(rows_of(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+            yield pa.RecordBatch.from_pydict(rows_of(batch.column(0).to_pylist(), batch.column(1).to_pylist()), types)
 
     return docs.mapInArrow(run, schema)

@@ -19,7 +19,8 @@ RADIUS = 20  # of 64 bits; windows with a similarity of 0.8 differ in 10 on aver
 
 def with_shingles(rows: DataFrame, text_col: str) -> DataFrame:
     """Add shingles: a hash of every five words in a row, letters and digits alone counting, in lower case."""
-    rows = rows.withColumn("words", F.array_remove(F.split(F.lower(text_col), r"[^\p{L}\p{M}\p{N}]+"), ""))
+    words = F.array_remove(F.split(F.lower(text_col), r"[^\p{L}\p{M}\p{N}]+"), "")
+    rows = rows.withColumn("words", F.transform(words, lambda w: F.xxhash64(w)))
     hashed = F.transform(F.slice("words", 1, F.greatest(F.size("words") - (SIZE - 1), F.lit(0))), lambda w, i: F.xxhash64(w, *(F.get("words", i + k) for k in range(1, SIZE))))
     return rows.withColumn("shingles", hashed).drop("words")
 

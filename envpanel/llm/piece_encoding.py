@@ -13,7 +13,6 @@ from array import array
 from functools import cache
 
 import ahocorasick
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from envpanel.llm import corpus, pieces
@@ -85,7 +84,7 @@ def encode_texts(docs: DataFrame, model: str | None = None, id_col: str = "doc_i
     """doc_id and token_ids (array of int) of each text; a null text is encoded as an empty one."""
 
     def make(encoder: Encoder, texts: list[str]) -> dict:
-        return {"token_ids": pa.array([memoryview(encoder.encode(t)).cast("I").tolist() for t in texts], pa.list_(pa.int32()))}
+        return {"token_ids": [memoryview(encoder.encode(t)).cast("I").tolist() for t in texts]}
 
     return _run(docs, model, id_col, text_col, {"token_ids": "array<int>"}, make)
 

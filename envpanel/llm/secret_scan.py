@@ -90,9 +90,9 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
 
 def redact(docs: DataFrame, secrets: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every span that :func:`find_secrets` returned for its doc_id replaced by ``mark``; overlapping spans give one mark."""
-    found = secrets.filter(F.size("secrets") > 0).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("__id"), "secrets")
+    found = secrets.filter(F.size("secrets") > 0).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("__id"), F.col("secrets").alias("__secrets"))
     text = F.col(text_col)
-    done = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), lambda done, x: F.struct(
+    done = F.aggregate("__secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), lambda done, x: F.struct(
         F.greatest(done["at"], x["end"]).alias("at"),
         F.when(x["start"] >= done["at"], F.concat(done["text"], F.substring(text, done["at"] + 1, x["start"] - done["at"]), F.lit(mark))).otherwise(done["text"]).alias("text"),
     ))
