@@ -30,7 +30,8 @@ def components(links: DataFrame) -> DataFrame:
     pass changes nothing, after about log(longest path) passes.
     """
     a, b = links.columns
-    links = links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).distinct()
+    # Written first: each pass reads its links several times, and they must be the same each time.
+    links = corpus.written(links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).distinct(), "links")
     state = None
     while True:
         links = corpus.written(_small_star(_large_star(links)), "components")

@@ -120,6 +120,7 @@ def similar_classes(docs: DataFrame, groups: DataFrame, size: int, threshold: fl
             yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], packed], ["doc_id", "component", "blocks", "shingles"])
 
     def link(block: pa.Table) -> pa.Table:
+        block = block.sort_by("doc_id")
         sets = [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
         found = joined_in_block(block["doc_id"].to_pylist(), sets, threshold, least)
         return pa.table({"a": pa.array([x[0] for x in found], block["doc_id"].type), "b": pa.array([x[1] for x in found], block["doc_id"].type)})
