@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and the key alignments of the panels."""
+"""The full join of the annual panels."""
 
 from __future__ import annotations
 
@@ -7,24 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large table; a
-    table above the bound joins by shuffle, where adaptive execution can still split skew.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def align(anchor: DataFrame, others: list[DataFrame], keys: list[str], how: str = "left") -> DataFrame:
-    """Chain equi-joins of tables that share ``keys`` (left, inner or full outer)."""
-    return reduce(lambda acc, o: acc.join(o, keys, how), others, anchor)
-
 
 def anchored_full_join(anchor: DataFrame, others: list[DataFrame], keys: list[str]) -> DataFrame:
     """Full outer joins whose every condition and output key uses the anchor's keys.

@@ -46,11 +46,18 @@ class MergeTable:
             stream.close()
 
     def _write_pointer(self, slot: str) -> None:
-        out = self._fs.create(self._hpath(f"{self.path}/{self.POINTER}"), True)
+        """Replace the pointer by renaming a new file over it, so that a stop leaves the old or the new one."""
+        jvm, new = self.spark.sparkContext._jvm, self._hpath(f"{self.path}/{self.POINTER}.new")
+        out = self._fs.create(new, True)
         try:
             out.write(bytearray(slot.encode()))
         finally:
             out.close()
+        rename = jvm.org.apache.hadoop.fs.Options.Rename
+        how = self.spark.sparkContext._gateway.new_array(rename, 1)
+        how[0] = rename.OVERWRITE
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        files.rename(self._fs.makeQualified(new), self._fs.makeQualified(self._hpath(f"{self.path}/{self.POINTER}")), how)
 
     def exists(self) -> bool:
         return self._read_pointer() is not None
@@ -61,12 +68,23 @@ class MergeTable:
             raise FileNotFoundError(f"no table at {self.path}")
         return self.spark.read.parquet(f"{self.path}/{slot}")
 
+    def _idle(self) -> str:
+        return self.SLOTS[1] if self._read_pointer() == self.SLOTS[0] else self.SLOTS[0]
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to the idle slot and read it back; the live table stays until :meth:`publish`."""
+        path = f"{self.path}/{self._idle()}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def publish(self) -> None:
+        """Make the table that was staged last the live one."""
+        self._write_pointer(self._idle())
+
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to the idle slot, then make it live; returns the new live table."""
-        live = self._read_pointer()
-        slot = self.SLOTS[1] if live == self.SLOTS[0] else self.SLOTS[0]
-        df.write.mode("overwrite").parquet(f"{self.path}/{slot}")
-        self._write_pointer(slot)
+        self.stage(df)
+        self.publish()
         return self.read()
 
 

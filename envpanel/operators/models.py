@@ -35,7 +35,8 @@ def mean_and_deviation(df: DataFrame, features: list[str]) -> dict[str, tuple[fl
     """Mean and population standard deviation of each feature: one aggregation."""
     row = df.agg(
         *[F.avg(f).alias(f"m_{i}") for i, f in enumerate(features)],
-        *[F.stddev_pop(f).alias(f"s_{i}") for i, f in enumerate(features)],
+        # A sum over several partitions can leave a constant column a tiny deviation.
+        *[F.when(F.min(f) == F.max(f), 0.0).otherwise(F.stddev_pop(f)).alias(f"s_{i}") for i, f in enumerate(features)],
     ).first()
     return {f: (row[f"m_{i}"], row[f"s_{i}"]) for i, f in enumerate(features)}
 
@@ -76,7 +77,8 @@ def moments(df: DataFrame, columns: list[str]) -> Moments:
     aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m_{i}") for i, c in enumerate(columns)]
     for i in range(k):
         for j in range(i, k):
-            aggs.append(F.covar_pop(columns[i], columns[j]).alias(f"c_{i}_{j}"))
+            constant = (F.min(columns[i]) == F.max(columns[i])) | (F.min(columns[j]) == F.max(columns[j]))
+            aggs.append(F.when(constant, 0.0).otherwise(F.covar_pop(columns[i], columns[j])).alias(f"c_{i}_{j}"))
     row = df.agg(*aggs).first()
     cov = np.zeros((k, k))
     for i in range(k):
@@ -130,12 +132,20 @@ class LinearFit:
 
 
 def fit_linear(df: DataFrame, features: list[str], label: str) -> LinearFit:
-    """Least squares with an intercept from the centred normal equations; collinear features get the
-    minimum-norm solution (pseudo-inverse of the covariance)."""
+    """Least squares with an intercept from the centred normal equations.
+
+    Solved on the correlations, so that a feature's scale doesn't decide whether it counts.
+    Collinear features get the solution with the smallest norm.
+    """
     m = moments(df, [*features, label])
     k = len(features)
-    sxx, sxy = m.cov[:k, :k], m.cov[:k, k]
-    beta = np.linalg.pinv(sxx, rcond=1e-10, hermitian=True) @ sxy
+    scale = np.sqrt(np.diag(m.cov)[:k])
+    scale[scale == 0] = 1.0
+    values, vectors = np.linalg.eigh(m.cov[:k, :k] / np.outer(scale, scale))
+    full = values > 1e-11 * max(values.max(), 1.0)
+    beta = vectors[:, full] @ (vectors[:, full].T @ (m.cov[:k, k] / scale) / values[full]) / scale
+    free = vectors[:, ~full] / scale[:, None]  # directions along which predictions don't change
+    beta = beta - free @ np.linalg.lstsq(free, beta, rcond=None)[0] if free.size else beta
     intercept = float(m.mean[k] - m.mean[:k] @ beta)
     return LinearFit(features, intercept, beta)
 
@@ -145,12 +155,12 @@ def regression_metrics(df: DataFrame, label: str, prediction: str) -> dict[str,
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
     row = df.where(y.isNotNull() & p.isNotNull()).agg(
         F.sum((y - p) * (y - p)).alias("ss_res"),
-        (F.var_pop(y) * F.count(F.lit(1))).alias("ss_tot"),
-        F.var_pop(y).alias("var_y"),
+        F.count(F.lit(1)).alias("n"),
+        F.when(F.min(y) == F.max(y), 0.0).otherwise(F.var_pop(y)).alias("var_y"),
         F.var_pop(y - p).alias("var_r"),
     ).first()
-    ss_res, ss_tot, var_y, var_r = (row[c] for c in ("ss_res", "ss_tot", "var_y", "var_r"))
-    r2 = 0.0 if not ss_tot else 1.0 - ss_res / ss_tot
+    ss_res, n, var_y, var_r = (row[c] for c in ("ss_res", "n", "var_y", "var_r"))
+    r2 = 0.0 if not var_y else 1.0 - ss_res / (var_y * n)
     ev = 0.0 if not var_y else 1.0 - var_r / var_y
     return {"r2": float(r2), "explained_variance": float(ev)}
 

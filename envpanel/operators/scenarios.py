@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from envpanel.constants import BASE_YEAR, KEYS, MEASURES
-from envpanel.operators.joins import bounded_broadcast
 
 # Reasons a scenario is rejected, in the order they are checked.
 REASONS = ["missing_field", "unknown_measure", "unknown_county", "base_year", "unknown_year", "missing_value"]
@@ -38,14 +37,14 @@ def projected_long(projected: DataFrame) -> DataFrame:
 
 def validate(scenarios: DataFrame, projected: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """Scenarios with ``reason`` (the first failed check, NULL when accepted) and ``target_value``."""
-    counties = bounded_broadcast(projected.select(
+    counties = projected.select(
         F.col(KEYS[0]).alias("county"), F.col(KEYS[1]).alias("state")
-    ).distinct().withColumn("__known", F.lit(True)))
-    targets = bounded_broadcast(projected_long(projected).select(
+    ).distinct().withColumn("__known", F.lit(True))
+    targets = projected_long(projected).select(
         F.col(KEYS[0]).alias("county"), F.col(KEYS[1]).alias("state"),
         F.col("year").alias("target_year"), "measure",
         F.lit(True).alias("__has_year"), F.col("value").alias("target_value"),
-    ))
+    )
     s = scenarios.join(counties, ["county", "state"], "left").join(targets, ["county", "state", "target_year", "measure"], "left")
     missing = F.lit(False)
     for c in ("county", "state", "target_year", "measure", "percent"):
@@ -81,7 +80,7 @@ def ramp(accepted_scenarios: DataFrame, projected: DataFrame, base_year: int = B
 
     Keeps the county row's features so that callers can replace the scenario measure.
     """
-    rows = bounded_broadcast(projected_rows(projected).withColumnRenamed(KEYS[0], "county").withColumnRenamed(KEYS[1], "state"))
+    rows = projected_rows(projected).withColumnRenamed(KEYS[0], "county").withColumnRenamed(KEYS[1], "state")
     j = accepted_scenarios.join(rows, ["county", "state"], "inner")
     v = _measure_value(F.col("measure"))
     y = F.col("target_year")

@@ -18,7 +18,6 @@ from envpanel.functions.parsing import county_key, round_half_even
 from envpanel.operators import forecast as fc
 from envpanel.operators import panel
 from envpanel.operators import series
-from envpanel.operators.joins import bounded_broadcast
 from envpanel.plans import inputs
 from envpanel.plans.panels import MONTHLY_LONG_PANEL_SQL
 from envpanel.session import job_path, path_exists
@@ -97,7 +96,7 @@ def unmatched_focus_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed focus counties with no series to forecast or train on; a NULL state matches any state."""
     focus = read_table(spark, data_dir, "focus_counties").distinct()
     keyed = focus.select("*", county_key("county_name").alias("__c"), county_key("state_name").alias("__s"))
-    present = bounded_broadcast(history(spark, data_dir).select(*KEYS).distinct())
+    present = history(spark, data_dir).select(*KEYS).distinct()
     cond = (keyed["__c"] == present[KEYS[0]]) & (keyed["__s"].isNull() | (keyed["__s"] == present[KEYS[1]]))
     return keyed.join(present, cond, "left_anti").select("list_name", "county_name", "state_name")
 
@@ -118,15 +117,6 @@ def linear_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return cal.join(lines.select(*SERIES_KEYS, "a", "b"), SERIES_KEYS).select(*SERIES_KEYS, "year_month", yhat.alias("yhat"))
 
 
-def forecast_history(spark: SparkSession, data_dir: str, measures: list[str] | None = None) -> DataFrame:
-    """History of the eligible series, pressure gap-filled, with cap and floor of each series."""
-    h = history(spark, data_dir, measures)
-    elig = series.eligibility(h).where("eligible").select(*SERIES_KEYS)
-    filled = _filled_history(spark, data_dir, measures)
-    b = series.bounds(filled)
-    return filled.join(elig, SERIES_KEYS, "left_semi").join(b, SERIES_KEYS, "left")
-
-
 def run_forecasts(spark: SparkSession, data_dir: str, plan: fc.ForecastPlan | None = None,
                   measures: list[str] | None = None) -> DataFrame:
     """The forecaster's raw output (predictions and status rows) for the eligible series.

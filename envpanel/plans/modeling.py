@@ -16,7 +16,7 @@ from envpanel.operators import models
 from envpanel.operators import panel
 from envpanel.plans import forecasting
 from envpanel.plans.training import county_year_disaster_counts
-from envpanel.session import job_path, path_exists
+from envpanel.session import is_complete, job_path, mark_complete
 from envpanel.sources.tables import read_table, write_csv, write_table
 
 SPLIT_SEED = 614
@@ -45,11 +45,6 @@ def feature_pca(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     return models.pca_table(spark, complete_training_rows(spark, data_dir), MEASURES, k)
 
 
-def linear_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, models.LinearFit]:
-    rows = complete_training_rows(spark, data_dir).withColumn(COUNT_LABEL, F.col(COUNT_LABEL).cast("double"))
-    return rows, models.fit_linear(rows, MEASURES, COUNT_LABEL)
-
-
 def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients with intercept of disaster counts on the features, and the fit's R-squared.
 
@@ -103,6 +98,7 @@ def fit_and_save_forest(spark: SparkSession, data_dir: str, settings: models.For
     model = models.fit_forest(rows, settings=settings)
     path = forest_path(spark, data_dir)
     model.write().overwrite().save(path)
+    mark_complete(spark, path)
     loaded = PipelineModel.load(path)
     _LOADED[(spark.sparkContext.applicationId, path)] = loaded
     return loaded
@@ -113,7 +109,7 @@ def load_forest(spark: SparkSession, data_dir: str, retrain: bool = False) -> Pi
     key = (spark.sparkContext.applicationId, forest_path(spark, data_dir))
     if not retrain and key in _LOADED:
         return _LOADED[key]
-    if not retrain and path_exists(spark, key[1]):
+    if not retrain and is_complete(spark, key[1]):
         _LOADED[key] = PipelineModel.load(key[1])
         return _LOADED[key]
     return fit_and_save_forest(spark, data_dir)

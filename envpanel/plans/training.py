@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from envpanel.constants import COUNT_LABEL, KEYS, LABELS, MEASURES
 from envpanel.functions.parsing import county_key
 from envpanel.operators import impact, panel
-from envpanel.operators.joins import bounded_broadcast
 from envpanel.plans import inputs
 from envpanel.plans.panels import ANNUAL_FEATURE_TABLE_SQL
 from envpanel.plans.storms import ANNUAL_LABELS_SQL
@@ -100,7 +99,7 @@ def focus_county_training_rows(spark: SparkSession, data_dir: str, list_name: st
     """Count training rows of counties on an allow-list, matched by county name alone (any state)."""
     focus = read_table(spark, data_dir, "focus_counties")
     names = focus.where(F.col("list_name") == list_name).select(county_key("county_name").alias(KEYS[0])).distinct()
-    return county_year_disaster_counts(spark, data_dir).join(bounded_broadcast(names), KEYS[0], "left_semi")
+    return county_year_disaster_counts(spark, data_dir).join(names, KEYS[0], "left_semi")
 
 
 # ---- SQL checks of the jobs above ----

@@ -100,6 +100,16 @@ def ensure_package_on_workers(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Put an empty file into ``folder`` that says its contents are all there; see :func:`is_complete`."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_COMPLETE")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return path_exists(spark, f"{folder}/_COMPLETE")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system its URI names."""
     jvm = spark.sparkContext._jvm

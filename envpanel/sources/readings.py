@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envpanel.functions.parsing import NUMBER_PATTERN, parse_iso_day, parse_number
-from envpanel.operators.joins import bounded_broadcast
 
 # Columns of the typed readings table, in order.
 TYPED_COLUMNS = [
@@ -34,7 +33,7 @@ def annotate_readings(raw: DataFrame, parameters: DataFrame) -> DataFrame:
 
     The code table is small and fixed, so it joins by broadcast after a size check.
     """
-    codes = bounded_broadcast(parameter_measures(parameters))
+    codes = parameter_measures(parameters)
     joined = raw.join(codes, "parameter_code", "left")
     day = parse_iso_day("date_local")
     value = parse_number("arithmetic_mean")

@@ -98,10 +98,15 @@ def write_table(
     return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in df.columns])
 
 
+# Text comes through unchanged: quotes are doubled, line breaks and outer blanks stay.
+CSV_TEXT = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as CSV parts with or without a header row, and read it back with its schema."""
-    df.write.mode(mode).option("header", str(header).lower()).csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", str(header).lower()).csv(path)
+    options = {**CSV_TEXT, "header": str(header).lower()}
+    df.write.mode(mode).options(**options).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**options).csv(path)
 
 
 def read_delivered_csv(
@@ -122,7 +127,7 @@ def read_delivered_csv(
     non-UTF-8 deliveries and ``null_value`` names the text that means NULL.
     """
     schema = RAW_SCHEMAS[name]
-    reader = spark.read.option("header", "true").option("encoding", encoding).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**CSV_TEXT).option("header", "true").option("encoding", encoding).option("mode", "PERMISSIVE")
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     typed = []

@@ -25,7 +25,7 @@ from envpanel.constants import SERIES_KEYS
 from envpanel.operators import impact, merge, panel
 from envpanel.sources import readings as rd
 from envpanel.sources import storms as st
-from envpanel.session import job_path
+from envpanel.session import is_complete, job_path, mark_complete
 from envpanel.sources.tables import DAILY_READINGS, STORM_EVENTS, read_table
 
 MONTHLY_KEYS = [*SERIES_KEYS, "year_month"]
@@ -40,6 +40,15 @@ def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None =
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """A raw table as a stream of its part files, or of the one file that it is."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return read_stream(spark, path.toString(), schema)
+    return read_stream(spark, data_dir, schema, f"{name}.parquet")
+
+
 def monthly_readings_stream(raw_stream: DataFrame, parameters: DataFrame) -> DataFrame:
     """Streaming monthly means of typed readings (stream-static join with the code table)."""
     typed = rd.typed_readings(raw_stream, parameters)
@@ -93,7 +102,9 @@ def run_storm_impact(spark: SparkSession, raw_stream: DataFrame, events_path: st
         current = events.read() if events.exists() else None
         touched_ids = latest.select("event_id")
         old = st.typed_events(current.join(touched_ids, "event_id", "left_semi")) if current is not None else None
-        merged = events.commit(merge.merge_latest(current, latest, "event_id", "loaded_at", cols))
+        # The new events go live last: after a stop the batch runs again and finds the old ones, and
+        # with them every month that it touches.
+        merged = events.stage(merge.merge_latest(current, latest, "event_id", "loaded_at", cols))
         new_touched = st.typed_events(merged.join(touched_ids, "event_id", "left_semi"))
         affected = _impact_keys(new_touched)
         if old is not None:
@@ -113,6 +124,7 @@ def run_storm_impact(spark: SparkSession, raw_stream: DataFrame, events_path: st
         else:
             new_table = recomputed
         impacts.commit(new_table)
+        events.publish()
 
     query = (
         raw_stream.writeStream.option("checkpointLocation", checkpoint)
@@ -127,26 +139,28 @@ def run_storm_impact(spark: SparkSession, raw_stream: DataFrame, events_path: st
 def stream_monthly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean readings per county kept current from the daily readings read as a stream."""
     base = job_path(spark, data_dir, "streams", "monthly_readings")
-    run = _new_run(spark, base)
-    stream = read_stream(spark, data_dir, DAILY_READINGS, "daily_readings.parquet")
-    return run_monthly_readings(spark, stream, read_table(spark, data_dir, "monitor_parameters"),
-                                f"{run}/table", f"{run}/checkpoint")
+    run = _open_run(spark, base)
+    stream = table_stream(spark, data_dir, "daily_readings", DAILY_READINGS)
+    result = run_monthly_readings(spark, stream, read_table(spark, data_dir, "monitor_parameters"),
+                                  f"{run}/table", f"{run}/checkpoint")
+    mark_complete(spark, run)
+    return result
 
 
 def stream_storm_monthly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly storm impact kept current from storm deliveries read as a stream; re-deliveries replace."""
     base = job_path(spark, data_dir, "streams", "storm_impact")
-    run = _new_run(spark, base)
-    stream = read_stream(spark, data_dir, STORM_EVENTS, "storm_events.parquet")
-    return run_storm_impact(spark, stream, f"{run}/events", f"{run}/impact", f"{run}/checkpoint")
+    run = _open_run(spark, base)
+    stream = table_stream(spark, data_dir, "storm_events", STORM_EVENTS)
+    result = run_storm_impact(spark, stream, f"{run}/events", f"{run}/impact", f"{run}/checkpoint")
+    mark_complete(spark, run)
+    return result
 
 
-def _new_run(spark: SparkSession, base: str) -> str:
-    """A fresh numbered run folder below ``base``, so each run starts from an empty checkpoint."""
-    jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _open_run(spark: SparkSession, base: str) -> str:
+    """The run folder below ``base`` that isn't finished, to go on with, or else a new one."""
     n = 0
-    while fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/run-{n}")):
+    while is_complete(spark, f"{base}/run-{n}"):
         n += 1
     return f"{base}/run-{n}"
 

@@ -175,22 +175,6 @@ def test_csv_delivery_missing_a_column_is_an_error(spark, scratch):
         read_delivered_csv(spark, [path], "focus_counties")
 
 
-def test_broadcast_only_under_the_row_bound(spark):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    probe = spark.range(100).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = probe.join(joins.bounded_broadcast(small, max_rows=100), "k")
-        plain = probe.join(joins.bounded_broadcast(big, max_rows=100), "k")
-        hinted_plan = hinted._jdf.queryExecution().executedPlan().toString()
-        plain_plan = plain._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in hinted_plan
-    assert "BroadcastHashJoin" not in plain_plan
-
-
 def test_flagship_plan_is_native_and_pruned(spark, sf0001):
     import re
 
