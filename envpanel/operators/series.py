@@ -50,28 +50,29 @@ def profile(df: DataFrame, keys: list[str] | None = None, value: str = "value",
     )
 
 
-def eligibility(
-    df: DataFrame,
-    keys: list[str] | None = None,
+def enough_history(
     min_points: int = MIN_POINTS,
     always: tuple[str, ...] = ("TEMP",),
     filled_first: tuple[str, ...] = ("PRESS",),
-) -> DataFrame:
-    """Whether each series has enough history to forecast.
+) -> Column:
+    """Whether a series has enough history to forecast, from its ``measure``, ``points`` and ``non_null``.
 
     Measures in ``always`` are always eligible; measures in ``filled_first`` are gap-filled
     before counting, so they need ``min_points`` rows and one value; the rest need
     ``min_points`` non-NULL values.
     """
-    keys = SERIES_KEYS if keys is None else keys
-    p = profile(df, keys)
     measure = F.col("measure")
-    rule = (
+    return (
         F.when(measure.isin(list(always)), F.lit(True))
         .when(measure.isin(list(filled_first)), (F.col("points") >= min_points) & (F.col("non_null") > 0))
         .otherwise(F.col("non_null") >= min_points)
     )
-    return p.select(*keys, rule.alias("eligible"), "last_month", "first_month", "points", "non_null")
+
+
+def eligibility(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Each series' profile and whether it has enough history to forecast (see :func:`enough_history`)."""
+    keys = SERIES_KEYS if keys is None else keys
+    return profile(df, keys).select(*keys, enough_history().alias("eligible"), "last_month", "first_month", "points", "non_null")
 
 
 def bounds(df: DataFrame, keys: list[str] | None = None, value: str = "value", min_cap: float = 1.0) -> DataFrame:
@@ -134,19 +135,23 @@ def fourier_terms(months: DataFrame, period: float = 365.25, order: int = 5, tim
 def linear_trend(history: DataFrame, keys: list[str] | None = None, value: str = "value") -> DataFrame:
     """Least-squares line ``a + b*m`` per series over its non-NULL rows, m in months since 1970-01.
 
-    A single aggregation (``regr_intercept``, ``regr_slope``); series with fewer than two
-    distinct months of values have no line.
+    A single aggregation, which also gives the series' ``points``, ``non_null`` and ``last_month``;
+    series with fewer than two distinct months of values have no line.
     """
     keys = SERIES_KEYS if keys is None else keys
     m = month_index("year_month").cast("double")
     v = F.col(value)
+    month_of_value = F.when(v.isNotNull(), F.col("year_month"))
     return (
         history.groupBy(*keys)
         .agg(
             F.regr_intercept(v, m).alias("a"),
             F.regr_slope(v, m).alias("b"),
-            F.count_distinct(F.when(v.isNotNull(), F.col("year_month"))).alias("months"),
+            F.count(F.lit(1)).alias("points"),
+            F.count(v).alias("non_null"),
+            F.max("year_month").alias("last_month"),
+            (F.min(month_of_value) < F.max(month_of_value)).alias("line"),
         )
-        .where((F.col("months") >= 2) & F.col("b").isNotNull())
-        .select(*keys, "a", "b")
+        .where(F.col("line") & F.col("b").isNotNull())
+        .drop("line")
     )

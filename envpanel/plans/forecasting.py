@@ -96,7 +96,7 @@ def unmatched_focus_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed focus counties with no series to forecast or train on; a NULL state matches any state."""
     focus = read_table(spark, data_dir, "focus_counties").distinct()
     keyed = focus.select("*", county_key("county_name").alias("__c"), county_key("state_name").alias("__s"))
-    present = history(spark, data_dir).select(*KEYS).distinct()
+    present = series.since(inputs.panel_rows(spark, data_dir)).select(*KEYS).distinct()
     cond = (keyed["__c"] == present[KEYS[0]]) & (keyed["__s"].isNull() | (keyed["__s"] == present[KEYS[1]]))
     return keyed.join(present, cond, "left_anti").select("list_name", "county_name", "state_name")
 
@@ -109,12 +109,9 @@ def fourier_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight-line forecast per eligible series: an exact baseline for the seasonal model."""
-    h = history(spark, data_dir)
-    elig = series.eligibility(h).where("eligible")
-    lines = series.linear_trend(h).join(elig.select(*SERIES_KEYS, "last_month"), SERIES_KEYS)
-    cal = series.calendar(lines)
+    lines = series.linear_trend(history(spark, data_dir)).where(series.enough_history())
     yhat = F.col("a") + F.col("b") * series.month_index("year_month").cast("double")
-    return cal.join(lines.select(*SERIES_KEYS, "a", "b"), SERIES_KEYS).select(*SERIES_KEYS, "year_month", yhat.alias("yhat"))
+    return series.calendar(lines, [*SERIES_KEYS, "a", "b"]).select(*SERIES_KEYS, "year_month", yhat.alias("yhat"))
 
 
 def run_forecasts(spark: SparkSession, data_dir: str, plan: fc.ForecastPlan | None = None,
@@ -128,32 +125,79 @@ def run_forecasts(spark: SparkSession, data_dir: str, plan: fc.ForecastPlan | No
     return fc.forecast(history(spark, data_dir, measures), replace(plan, min_points=series.MIN_POINTS))
 
 
-def forecast_all_series(spark: SparkSession, data_dir: str, resume: bool = False) -> DataFrame:
-    """Forecasts of every eligible series, written partitioned by measure, with skipped series reported.
+RESULTS = f"{KEYS[0]} string, {KEYS[1]} string, year_month date, is_forecast boolean, yhat double, status string, measure string"
+LOG = "n long, measure string, history long"
+
 
-    Two shuffles in all: the raw rows aggregate to monthly history once (written, so nothing
-    upstream is recomputed), and the history is grouped by series once; the grouped fitter
-    applies the history rules, gap fill and bounds to each series itself.
+def forecast_results(spark: SparkSession, data_dir: str, anew: bool = False) -> DataFrame:
+    """The written forecasts of all measures, with a row and its ``status`` for each series that was skipped.
 
-    A fresh run replaces earlier output. With ``resume=True`` the series already in the written
-    table are skipped and only the rest are forecast and appended; each write is one committed
-    Spark job, so a stopped run leaves whole series or none.
+    Each measure is fitted and written by a job of its own, and a log beside the table records
+    which history its results came from. Only measures whose history differs from that are
+    fitted, so a stopped run goes on where it stopped and rows that arrived since are not
+    missed. ``anew`` fits all measures again if the run before was finished.
     """
-    out_path = job_path(spark, data_dir, "forecast", "forecasts")
-    hist = write_table(history(spark, data_dir), job_path(spark, data_dir, "forecast", "history"))
-    mode = "overwrite"
-    if resume and path_exists(spark, out_path):
-        done = spark.read.parquet(out_path).select(*SERIES_KEYS).distinct()
-        hist = hist.join(done, SERIES_KEYS, "left_anti")
-        mode = "append"
+    base = job_path(spark, data_dir, "forecast")
+    results, log = f"{base}/results", f"{base}/log"
+    hist = write_table(history(spark, data_dir), f"{base}/history", partition_by=["measure"])
+    # Means can differ in their last digits from run to run.
+    row = F.xxhash64(*SERIES_KEYS, "year_month", F.round("value", 6))
+    histories = dict(hist.where("measure is not null").groupBy("measure").agg(F.bit_xor(row)).collect())
+    entries = sorted(spark.read.schema(LOG).parquet(log).collect()) if path_exists(spark, log) else []
+    done = {e["measure"]: e["history"] for e in entries}
+    if anew and None in done:  # the entry without a measure ends a run
+        spark.createDataFrame([], LOG).write.mode("overwrite").parquet(log)
+        entries, done = [], {}
+    n = len(entries)
+
+    def record(measure: str | None) -> None:
+        nonlocal n
+        n += 1
+        spark.createDataFrame([(n, measure, histories.get(measure))], LOG).coalesce(1).write.mode("append").parquet(log)
+
     plan = fc.ForecastPlan(min_points=series.MIN_POINTS)
-    staged = write_table(fc.forecast(hist, plan), job_path(spark, data_dir, "forecast", "staging"))
-    written = write_table(
-        fc.predictions(staged).select(*SERIES_KEYS, "year_month", "yhat"),
-        out_path, partition_by=["measure"], mode=mode,
+    for measure in sorted(histories):
+        if done.get(measure) != histories[measure]:
+            fitted = fc.forecast(hist.where(F.col("measure") == measure), plan)
+            fitted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("measure").parquet(results)
+            record(measure)
+    if None not in done:
+        record(None)
+    if not histories:
+        return spark.createDataFrame([], RESULTS)
+    return spark.read.schema(RESULTS).parquet(results).where(F.col("measure").isin(list(histories)))
+
+
+def forecast_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of every eligible series, written partitioned by measure beside the reasons for skipped series.
+
+    A finished run is followed by a new one that replaces its output; a stopped run goes on.
+    """
+    return fc.predictions(forecast_results(spark, data_dir, anew=True)).select(*SERIES_KEYS, "year_month", "yhat")
+
+
+def forecast_pooled_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts per county name alone, same-named counties of different states pooled; written by measure."""
+    keys = [KEYS[0], "measure"]
+    pooled = write_table(pooled_county_series(spark, data_dir), job_path(spark, data_dir, "forecast", "pooled_history"))
+    found = fc.predictions(fc.forecast(pooled, fc.ForecastPlan(min_points=series.MIN_POINTS, least_values=2), keys))
+    states = pooled.select(*KEYS).distinct()
+    return write_table(
+        found.join(states, KEYS[0], "left").select(*keys, "year_month", KEYS[1], "yhat"),
+        job_path(spark, data_dir, "forecast", "pooled"), partition_by=["measure"],
     )
-    write_table(fc.failures(staged), job_path(spark, data_dir, "forecast", "skipped"))
-    return written
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, held_out: int = 24) -> DataFrame:
+    """Forecast error of each eligible series on its last 24 months, and the mean error of its measure.
+
+    The baseline predicts the mean of the earlier months: a series whose error isn't below it
+    gains nothing from the model.
+    """
+    tested = fc.backtest(history(spark, data_dir), fc.ForecastPlan(min_points=series.MIN_POINTS), held_out)
+    errors = write_table(tested, job_path(spark, data_dir, "forecast", "backtest"))
+    by_measure = errors.groupBy("measure").agg(F.avg("mae").alias("measure_mae"))
+    return errors.join(by_measure, "measure").select(*errors.columns, "measure_mae")
 
 
 def pressure_logistic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,8 +219,8 @@ def forecast_literal_seasonality(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of every eligible series (lazy)."""
-    return fc.predictions(run_forecasts(spark, data_dir)).select(*SERIES_KEYS, "year_month", "yhat")
+    """The written forecasts of every eligible series; measures whose history has changed since are fitted first."""
+    return fc.predictions(forecast_results(spark, data_dir)).select(*SERIES_KEYS, "year_month", "yhat")
 
 
 def widen_forecasts(long: DataFrame) -> DataFrame:

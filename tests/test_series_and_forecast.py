@@ -7,10 +7,13 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from envpanel.operators import forecast as fc
 from envpanel.operators import series
+from envpanel.plans import forecasting
+from tests.builders import reading, write_tables
 
 
 def monthly(spark, rows, schema="County_Name string, State_Name string, measure string, year_month date, value double"):
@@ -145,17 +148,70 @@ def test_future_features_negatives_option(spark):
 
 
 def test_forecast_job_rows_equal_the_calendar(spark, odd):
-    from envpanel.plans import forecasting
-
     got = forecasting.forecast_all_series(spark, odd).select("County_Name", "State_Name", "measure", "year_month")
     want = forecasting.forecast_calendar(spark, odd).select("County_Name", "State_Name", "measure", "year_month")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_resumed_forecast_job_duplicates_nothing(spark, odd):
-    from envpanel.plans import forecasting
+def panel_tables(spark, series_rows):
+    """Raw tables with one reading per (county, state, measure, month, value)."""
+    return write_tables(spark, {"daily_readings": [reading(c, s, m, month.isoformat(), str(v)) for c, s, m, month, v in series_rows]})
+
+
+def seasonal(n: int, level: float) -> list[float]:
+    return [level * (1 + 0.01 * k) * (1 + 0.2 * math.sin(2 * math.pi * k / 12)) for k in range(n)]
+
+
+def planted_rows(county: str, state: str, measure: str, n: int, level: float) -> list[tuple]:
+    return [(county, state, measure, m, v) for m, v in zip(months(dt.date(2012, 1, 1), n), seasonal(n, level))]
+
+
+def test_stopped_forecast_run_goes_on_and_sees_new_rows(spark, monkeypatch):
+    data = panel_tables(spark, planted_rows("ALDER", "N", "CO", 40, 5.0) + planted_rows("ALDER", "N", "so2", 40, 3.0) + planted_rows("BIRCH", "N", "CO", 10, 2.0))
+    fit, fitted = fc.forecast, []
+
+    def stops_at_second(hist, *args):
+        fitted.append(hist.first().measure)
+        if len(fitted) == 2:
+            raise KeyboardInterrupt
+        return fit(hist, *args)
+
+    monkeypatch.setattr(fc, "forecast", stops_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        forecasting.forecast_all_series(spark, data)
+    assert forecasting.forecast_all_series(spark, data).count() == 2 * 139
+    assert len(fitted) == 3 and fitted[1] == fitted[2] != fitted[0]  # the first measure isn't fitted again
+    assert forecasting.forecasts(spark, data).count() == 2 * 139 and len(fitted) == 3
+    skipped = fc.failures(forecasting.forecast_results(spark, data)).collect()
+    assert [tuple(r) for r in skipped] == [("BIRCH", "N", "CO", "too_short")]
+
+    more = panel_tables(spark, planted_rows("CEDAR", "N", "CO", 40, 5.0))
+    spark.read.parquet(f"{more}/daily_readings.parquet").write.mode("append").parquet(f"{data}/daily_readings.parquet")
+    wide = forecasting.forecast_wide_table(spark, data)
+    assert len(fitted) == 4 and wide.where("CO is not null").count() == 2 * 139
+    assert forecasting.forecast_all_series(spark, data).count() == 3 * 139 and len(fitted) == 6
+
+
+def test_backtest_error_is_small_on_a_planted_signal(spark):
+    data = panel_tables(spark, planted_rows("ALDER", "N", "CO", 84, 5.0) + planted_rows("BIRCH", "N", "CO", 30, 5.0) + planted_rows("CEDAR", "N", "CO", 20, 5.0))
+    got = {r.County_Name: r for r in forecasting.forecast_backtest(spark, data).collect()}
+    assert set(got) == {"ALDER", "BIRCH"}
+    assert (got["ALDER"].train_points, got["ALDER"].test_points, got["BIRCH"].train_points) == (60, 24, 6)
+    truth = seasonal(84, 5.0)
+    assert got["ALDER"].mae <= 0.05 * np.mean(truth[60:]) and got["ALDER"].rmse >= got["ALDER"].mae
+    assert math.isclose(got["ALDER"].baseline_mae, np.mean(np.abs(np.mean(truth[:60]) - np.array(truth[60:]))), rel_tol=1e-6)
+    assert math.isclose(got["BIRCH"].measure_mae, (got["ALDER"].mae + got["BIRCH"].mae) / 2)
+
+
+def test_pooled_forecasts_of_one_state_equal_the_county_forecasts(spark):
+    data = panel_tables(spark, planted_rows("ALDER", "N", "CO", 40, 5.0) + planted_rows("BIRCH", "N", "CO", 20, 5.0) + [(c, "S", m, d, v) for c, _, m, d, v in planted_rows("BIRCH", "S", "CO", 36, 7.0)[18:]])
+    pooled = {(r.County_Name, r.year_month): r for r in forecasting.forecast_pooled_counties(spark, data).collect()}
+    assert {(c, r.State_Name) for (c, _), r in pooled.items()} == {("ALDER", "N"), ("BIRCH", "N")} and len(pooled) == 2 * 139
+    single = forecasting.forecast_all_series(spark, data).collect()
+    assert len(single) == 139 and all(math.isclose(pooled[r.County_Name, r.year_month].yhat, r.yhat, rel_tol=1e-9) for r in single)
+
 
-    first = forecasting.forecast_all_series(spark, odd).count()
-    again = forecasting.forecast_all_series(spark, odd, resume=True).count()
-    assert first == again
+def test_linear_trend_takes_one_aggregation_after_the_monthly_one(spark, odd):
+    plan = forecasting.linear_trend_forecast(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 2
