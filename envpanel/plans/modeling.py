@@ -37,7 +37,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven features of the complete rows scaled to zero mean and unit population variance."""
     rows = complete_training_rows(spark, data_dir).select(*KEYS, "year", *MEASURES)
-    return models.standardize(rows)
+    # Written first: the statistics and the result both read the rows.
+    return models.standardize(write_table(rows, job_path(spark, data_dir, "models", "complete_rows")))
 
 
 def feature_pca(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
@@ -80,22 +81,20 @@ _LOADED: dict[tuple[str, str], PipelineModel] = {}
 
 
 def forest_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count training rows; features with no value anywhere leave their rows out (nothing to impute from)."""
-    rows = county_year_disaster_counts(spark, data_dir)
+    """Count training rows; features with no value anywhere leave their rows out (nothing to impute from).
+
+    The rows are written first, so that the means and the many passes of the tree learner never
+    recompute the chain from the raw tables.
+    """
+    rows = write_table(county_year_disaster_counts(spark, data_dir), job_path(spark, data_dir, "models", "forest_training_rows"))
     means = panel.feature_means(rows)
     empty = [f for f, v in means.items() if v is None]
     return panel.complete_rows(rows, empty) if empty else rows
 
 
-def fit_and_save_forest(spark: SparkSession, data_dir: str, settings: models.ForestSettings | None = None) -> PipelineModel:
-    """Fit the forest on every training row and save it, replacing an earlier model.
-
-    The training rows are written first and the fit reads that table, so the many passes of
-    the tree learner never recompute the chain from the raw tables.
-    """
-    rows = write_table(forest_training_rows(spark, data_dir), job_path(spark, data_dir, "models", "forest_training_rows"))
-    rows = rows.repartition(spark.sparkContext.defaultParallelism)
-    model = models.fit_forest(rows, settings=settings)
+def fit_and_save_forest(spark: SparkSession, data_dir: str, rows: DataFrame) -> PipelineModel:
+    """Fit the forest on the training rows and save it, replacing an earlier model."""
+    model = models.fit_forest(rows.repartition(spark.sparkContext.defaultParallelism))
     path = forest_path(spark, data_dir)
     model.write().overwrite().save(path)
     mark_complete(spark, path)
@@ -112,14 +111,13 @@ def load_forest(spark: SparkSession, data_dir: str, retrain: bool = False) -> Pi
     if not retrain and is_complete(spark, key[1]):
         _LOADED[key] = PipelineModel.load(key[1])
         return _LOADED[key]
-    return fit_and_save_forest(spark, data_dir)
+    return fit_and_save_forest(spark, data_dir, forest_training_rows(spark, data_dir))
 
 
 def train_disaster_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the disaster-count forest on all training rows, save it, and predict those rows with the reloaded model."""
-    model = fit_and_save_forest(spark, data_dir)
-    rows = spark.read.parquet(job_path(spark, data_dir, "models", "forest_training_rows"))
-    scored = model.transform(rows)
+    rows = forest_training_rows(spark, data_dir)
+    scored = fit_and_save_forest(spark, data_dir, rows).transform(rows)
     return scored.select(*KEYS, "year", COUNT_LABEL, F.col("prediction").cast("double"))
 
 

@@ -36,14 +36,14 @@ def monthly_readings_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gas_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ozone, NO, CO and so2 per county, anchored on ozone months; written as a table."""
-    rows = inputs.panel_rows(spark, data_dir)
+    rows = panel.reading_rows(inputs.typed_readings(spark, data_dir))
     wide = panel.monthly_wide_panel(rows, ["NO", "CO", "so2", "Ozone"])
     return write_table(panel.gas_monthly_panel(wide), job_path(spark, data_dir, "panels", "gas_monthly"))
 
 
 def pm10_lead_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly PM10 and lead per county, merged so a county-month of either appears; written as a table."""
-    rows = inputs.panel_rows(spark, data_dir)
+    rows = panel.reading_rows(inputs.typed_readings(spark, data_dir))
     wide = panel.monthly_wide_panel(rows, ["PM10", "LEAD"])
     return write_table(panel.pm10_lead_monthly_panel(wide), job_path(spark, data_dir, "panels", "pm10_lead_monthly"))
 
@@ -71,7 +71,7 @@ def complete_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual feature rows with each NULL feature replaced by that feature's mean over the table."""
-    return panel.impute_means(panel.annual_feature_table(inputs.annual(spark, data_dir)))
+    return panel.impute_means(annual_feature_table(spark, data_dir))
 
 
 def hottest_county_years(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

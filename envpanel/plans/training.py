@@ -60,8 +60,8 @@ def coverage_counts(stages: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame
 
 def stage_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present values of every feature and label column after the features, labels and training stages."""
-    features = panel.annual_feature_table(inputs.annual(spark, data_dir))
-    labels = annual_labels(spark, data_dir)
+    features = write_table(panel.annual_feature_table(inputs.annual(spark, data_dir)), job_path(spark, data_dir, "coverage", "annual_features"))
+    labels = write_table(annual_labels(spark, data_dir), job_path(spark, data_dir, "coverage", "annual_labels"))
     training = join_labels(features, labels)
     return coverage_counts({
         "annual_features": (features, MEASURES),

@@ -1,21 +1,24 @@
 """Incremental jobs: merge revised deliveries into current tables and resume a stopped ingest.
 
-Batches are slices of the delivered tables, cut by a deterministic rule, so a
-rerun sees the same batches. Every merge is idempotent and independent of batch
+Batches are slices of the delivered tables or groups of their files, and a rerun
+sees the same batches. Every merge is idempotent and independent of batch
 order, and each table swap is a single pointer move (see ``MergeTable``).
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpanel.functions.parsing import parse_amount
 from envpanel.sources.storms import amount_sql as st_amount
 from envpanel.operators import merge
-from envpanel.session import job_path
+from envpanel.session import job_path, mark_complete, open_run, path_exists
 from envpanel.sources import readings as rd
-from envpanel.sources.tables import DAILY_READINGS, STORM_EVENTS, read_table
+from envpanel.sources.tables import STORM_EVENTS, read_table
 
 READING_COLUMNS = [*merge.READING_KEY, "measure", "value", "changed"]
 EVENT_COLUMNS = ["event_id", "loaded_at", "deliveries", "damage_property", "damage_crops", "deaths_direct"]
@@ -29,12 +32,15 @@ def hash_batches(df: DataFrame, n: int, columns: list[str] | None = None, name:
 
 
 def upsert_reading_revisions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Merge revised readings into the current readings table batch by batch; each key keeps its latest revision."""
+    """Merge revised readings into the current readings table batch by batch; each key keeps its latest revision.
+
+    The table of an earlier run is merged into, not replaced.
+    """
     raw = read_table(spark, data_dir, "daily_readings")
     typed = rd.typed_readings(raw, read_table(spark, data_dir, "monitor_parameters"))
     sliced = hash_batches(typed, batches)
     table = merge.MergeTable(spark, job_path(spark, data_dir, "readings", "current"))
-    current = None
+    current = table.read() if table.exists() else None
     for b in range(1, batches + 1):
         batch = sliced.where(F.col("batch") == b)
         current = table.commit(merge.merge_readings(current, batch))
@@ -83,6 +89,7 @@ def loaded_at_batches(raw: DataFrame, n: int) -> list[DataFrame]:
 def upsert_storm_revisions(spark: SparkSession, data_dir: str, batches: int = 4, order: str = "ascending") -> DataFrame:
     """Merge storm deliveries batch by batch (batches are ``loaded_at`` ranges); a later delivery replaces
     an earlier one. ``order='descending'`` applies the newest batch first; the final table is the same.
+    The tables of an earlier run are merged into, not replaced.
     """
     raw = read_table(spark, data_dir, "storm_events")
     parts = loaded_at_batches(raw, batches)
@@ -90,8 +97,6 @@ def upsert_storm_revisions(spark: SparkSession, data_dir: str, batches: int = 4,
         parts = parts[::-1]
     events = merge.MergeTable(spark, job_path(spark, data_dir, "events", "current"))
     seen = merge.MergeTable(spark, job_path(spark, data_dir, "events", "deliveries_seen"))
-    events.commit(spark.createDataFrame([], "event_id bigint, loaded_at timestamp_ntz, damage_property double, damage_crops double, deaths_direct int"))
-    seen.commit(spark.createDataFrame([], "event_id bigint, row_hash bigint"))
     for batch in parts:
         merge_event_batch(spark, events, seen, batch)
     return events_table(events, seen)
@@ -145,42 +150,36 @@ def resume_ingest(spark: SparkSession, batches: list[DataFrame], parameters: Dat
     return table.select(*rd.TYPED_COLUMNS, F.col("batch").cast("bigint").alias("batch"))
 
 
-def reading_batches(raw: DataFrame, n: int) -> list[DataFrame]:
-    """The raw readings cut into ``n`` batches by a hash of the whole row."""
-    sliced = hash_batches(raw, n, [f.name for f in DAILY_READINGS.fields], name="__batch")
-    return [sliced.where(F.col("__batch") == i).drop("__batch") for i in range(1, n + 1)]
+def file_batches(spark: SparkSession, raw: DataFrame, path: str, files_per_batch: int) -> list[DataFrame]:
+    """The files of the table ``raw`` in numbered batches, as the list at ``path`` has them.
 
-
-def resume_daily_ingest(spark: SparkSession, data_dir: str, batches: int = 4, stop_after: int | None = None,
-                        fresh: bool = True) -> DataFrame:
-    """Ingest daily readings in batches, resuming after a stop; the table ends as one clean run.
-
-    ``fresh=True`` starts a new run folder; ``fresh=False`` resumes the previous one.
+    Files that the list lacks are added to it as new batches, so the batches of an earlier start
+    stay as they were. Files must not change once they are delivered.
     """
-    base = job_path(spark, data_dir, "readings", "resumable")
-    run_path = f"{base}/run"
-    if fresh:
-        jvm = spark.sparkContext._jvm
-        hp = jvm.org.apache.hadoop.fs.Path(run_path)
-        fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        n = 0
-        while fs.exists(jvm.org.apache.hadoop.fs.Path(f"{run_path}-{n}")):
-            n += 1
-        run_path = f"{run_path}-{n}"
-    else:
-        run_path = _latest_run(spark, base)
-    raw = read_table(spark, data_dir, "daily_readings")
-    params = read_table(spark, data_dir, "monitor_parameters")
-    return resume_ingest(spark, reading_batches(raw, batches), params, run_path, stop_after)
-
-
-def _latest_run(spark: SparkSession, base: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    runs = [s.getPath().getName() for s in fs.listStatus(hp)] if fs.exists(hp) else []
-    numbered = sorted(int(r.split("-")[1]) for r in runs if r.startswith("run-") and r.split("-")[1].isdigit())
-    return f"{base}/run-{numbered[-1] if numbered else 0}"
+    listed = "batch long, file string"
+    known = spark.read.schema(listed).parquet(path).collect() if path_exists(spark, path) else []
+    last = max((r["batch"] for r in known), default=0)
+    new = sorted(set(raw.inputFiles()) - {r["file"] for r in known})
+    added = [(last + 1 + i // files_per_batch, f) for i, f in enumerate(new)]
+    if added:
+        spark.createDataFrame(added, listed).coalesce(1).write.mode("append").parquet(path)
+    files = defaultdict(list)
+    for batch, file in [*known, *added]:
+        files[batch].append(unquote(file))
+    return [spark.read.schema(raw.schema).parquet(*files[b]) for b in sorted(files)]
+
+
+def resume_daily_ingest(spark: SparkSession, data_dir: str, files_per_batch: int = 200, stop_after: int | None = None) -> DataFrame:
+    """Ingest the files of the daily readings in batches; the table ends as one clean run, whatever stopped it.
+
+    A run that was stopped goes on where it stopped and takes in files that arrived since; after a
+    finished run, a new one starts.
+    """
+    run = open_run(spark, job_path(spark, data_dir, "readings", "resumable"))
+    batches = file_batches(spark, read_table(spark, data_dir, "daily_readings"), f"{run}/files", files_per_batch)
+    table = resume_ingest(spark, batches, read_table(spark, data_dir, "monitor_parameters"), f"{run}/table", stop_after)
+    mark_complete(spark, run)
+    return table
 
 
 # ---- SQL checks of the jobs above ----

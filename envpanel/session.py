@@ -110,6 +110,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_COMPLETE")
 
 
+def open_run(spark: SparkSession, base: str) -> str:
+    """The run folder below ``base`` that isn't marked complete, to go on with, or else a new one."""
+    n = 0
+    while is_complete(spark, f"{base}/run-{n}"):
+        n += 1
+    return f"{base}/run-{n}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system its URI names."""
     jvm = spark.sparkContext._jvm

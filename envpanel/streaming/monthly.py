@@ -25,7 +25,7 @@ from envpanel.constants import SERIES_KEYS
 from envpanel.operators import impact, merge, panel
 from envpanel.sources import readings as rd
 from envpanel.sources import storms as st
-from envpanel.session import is_complete, job_path, mark_complete
+from envpanel.session import job_path, mark_complete, open_run
 from envpanel.sources.tables import DAILY_READINGS, STORM_EVENTS, read_table
 
 MONTHLY_KEYS = [*SERIES_KEYS, "year_month"]
@@ -139,7 +139,7 @@ def run_storm_impact(spark: SparkSession, raw_stream: DataFrame, events_path: st
 def stream_monthly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean readings per county kept current from the daily readings read as a stream."""
     base = job_path(spark, data_dir, "streams", "monthly_readings")
-    run = _open_run(spark, base)
+    run = open_run(spark, base)
     stream = table_stream(spark, data_dir, "daily_readings", DAILY_READINGS)
     result = run_monthly_readings(spark, stream, read_table(spark, data_dir, "monitor_parameters"),
                                   f"{run}/table", f"{run}/checkpoint")
@@ -150,21 +150,13 @@ def stream_monthly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_storm_monthly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly storm impact kept current from storm deliveries read as a stream; re-deliveries replace."""
     base = job_path(spark, data_dir, "streams", "storm_impact")
-    run = _open_run(spark, base)
+    run = open_run(spark, base)
     stream = table_stream(spark, data_dir, "storm_events", STORM_EVENTS)
     result = run_storm_impact(spark, stream, f"{run}/events", f"{run}/impact", f"{run}/checkpoint")
     mark_complete(spark, run)
     return result
 
 
-def _open_run(spark: SparkSession, base: str) -> str:
-    """The run folder below ``base`` that isn't finished, to go on with, or else a new one."""
-    n = 0
-    while is_complete(spark, f"{base}/run-{n}"):
-        n += 1
-    return f"{base}/run-{n}"
-
-
 # SQL check of the readings stream's final table, over the raw tables.
 STREAM_MONTHLY_READINGS_SQL = f"""
 SELECT upper(trim(county_name)) AS County_Name, upper(trim(state_name)) AS State_Name, measure,

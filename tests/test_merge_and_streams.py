@@ -13,7 +13,7 @@ from envpanel.plans import upserts
 from envpanel.sources import readings as rd
 from envpanel.sources.tables import DAILY_READINGS, STORM_EVENTS, read_table
 from envpanel.streaming import monthly
-from tests.builders import PARAMETERS, reading, storm
+from tests.builders import PARAMETERS, reading, storm, write_tables
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -70,19 +70,39 @@ def test_storm_replayed_batch_changes_nothing(spark, scratch):
     assert [(r.deliveries, r.deaths_direct, r.damage_property) for r in got] == [(2, 4, 3000.0)]
 
 
-def test_resumed_ingest_equals_one_clean_run(spark, odd, scratch):
-    raw = read_table(spark, odd, "daily_readings")
-    params = read_table(spark, odd, "monitor_parameters")
-    batches = upserts.reading_batches(raw, 5)
-    path = os.path.join(scratch, "resumable")
-    with pytest.raises(upserts.StopRequested):
-        upserts.resume_ingest(spark, batches, params, path, stop_after=2)
+def test_resumed_ingest_equals_one_clean_run_with_files_that_arrived_since(spark):
+    day = lambda n: reading("ALDER", "N", "CO", f"2015-01-{n:02}", str(n))
+    data = write_tables(spark, {"daily_readings": [day(1), day(1)]})
+    table = f"{data}/daily_readings.parquet"
+
+    def deliver(*rows):
+        spark.createDataFrame(rows, DAILY_READINGS).coalesce(1).write.mode("append").parquet(table)
+
+    deliver(day(2), day(3))
+    deliver(day(4), reading("ALDER", "N", "CO", "no day", "1"))
     with pytest.raises(upserts.StopRequested):
-        upserts.resume_ingest(spark, batches, params, path, stop_after=1)
-    resumed = upserts.resume_ingest(spark, batches, params, path)
-    clean = rd.typed_readings(raw, params)
-    assert resumed.count() == clean.count()
-    assert rows_of(resumed.drop("batch")) == rows_of(clean.select(*rd.TYPED_COLUMNS))
+        upserts.resume_daily_ingest(spark, data, files_per_batch=1, stop_after=2)
+    deliver(day(5))
+    got = upserts.resume_daily_ingest(spark, data, files_per_batch=1)
+    assert sorted(r.day.day for r in got.collect()) == [1, 1, 2, 3, 4, 5]
+    assert {r.batch for r in got.collect()} == {1, 2, 3, 4}
+    deliver(day(6))
+    assert sorted(r.day.day for r in upserts.resume_daily_ingest(spark, data).collect()) == [1, 1, 2, 3, 4, 5, 6]
+
+
+def test_upserts_merge_into_the_tables_of_earlier_runs(spark):
+    data = write_tables(spark, {
+        "daily_readings": [reading("ALDER", "N", "CO", "2015-01-01", "1", changed="2020-01-01")],
+        "storm_events": [storm(1, "A", "S", "05-MAR-15 10:00:00", "Hail", deaths=(1, 0))],
+    })
+    for _ in range(2):  # the second time, new deliveries take the place of the old files
+        readings, events = upserts.upsert_reading_revisions(spark, data), upserts.upsert_storm_revisions(spark, data)
+        result = sorted(r.value for r in readings.collect()), sorted((r.event_id, r.deliveries, r.deaths_direct) for r in events.collect())
+        rows = [reading("ALDER", "N", "CO", "2015-01-01", "9", changed="2021-01-01"), reading("ALDER", "N", "CO", "2015-01-02", "2")]
+        spark.createDataFrame(rows, DAILY_READINGS).write.mode("overwrite").parquet(f"{data}/daily_readings.parquet")
+        rows = [storm(1, "A", "S", "05-MAR-15 10:00:00", "Hail", deaths=(4, 0), loaded="2021-01-01 00:00:00"), storm(2, "A", "S", "05-MAR-15 10:00:00", "Hail")]
+        spark.createDataFrame(rows, STORM_EVENTS).write.mode("overwrite").parquet(f"{data}/storm_events.parquet")
+    assert result == ([2.0, 9.0], [(1, 2, 4), (2, 1, 0)])
 
 
 def _stage_files(spark, df, folder, parts):
