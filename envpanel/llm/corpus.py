@@ -34,6 +34,28 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def even_sample(rows: DataFrame, group: str, most: int) -> DataFrame:
+    """About ``most`` of ``rows``, chosen by the hash of doc_id: from each ``group`` as many, or all if it has fewer.
+
+    So a rare group isn't crowded out by common ones. ``rows`` is read more than once.
+    """
+    sizes = rows.groupBy(F.col(group).alias("sampled")).agg(F.count("*").alias("size"))
+    steps = sorted(tuple(r) for r in sizes.groupBy("size").agg(F.count("*")).collect())
+    left, groups = most, sum(n for _, n in steps)
+    for size, n in steps:
+        if size * groups > left:
+            break
+        left, groups = left - size * n, groups - n
+    else:
+        return rows
+    each = left / groups
+    larger = sizes.filter(F.col("size") > each)
+    if each >= 1:
+        larger = F.broadcast(larger)  # no more than ``most`` groups
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) / 2**31
+    return rows.join(larger, F.col(group).eqNullSafe(F.col("sampled")), "left").filter(F.col("size").isNull() | (place * F.col("size") < each)).select(rows.columns)
+
+
 def lower_ascii(text):
     """Lower-case the letters A to Z only, as a Column expression."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

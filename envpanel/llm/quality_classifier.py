@@ -1,7 +1,8 @@
 """Reject bad documents by their own words and by how bad their site is.
 
 A document's evidence is the sum of the log odds of the marks it has: words, and coarse measures
-of its shape. Sites pass on what their documents have in common: a host's share of bad documents is
+of its shape. Where kinds of bad documents are labelled, such as toxic ones, the kind with the most
+evidence counts. Sites pass on what their documents have in common: a host's share of bad documents is
 drawn toward the corpus's, a path's toward its host's, the more so the fewer documents there are.
 """
 
@@ -32,34 +33,45 @@ def marks(text: str) -> set[str]:
     return found
 
 
-def learn(docs: DataFrame, labels: DataFrame, most_labels: int = 8_000, least_texts: int = 5, least_z: float = 5.0, least_odds: float = 20.0) -> tuple[dict[str, float], float]:
-    """Log odds of the marks of bad texts, and the log odds of any text being bad.
+def learn(docs: DataFrame, labels: DataFrame, most_labels: int = 8_000, least_texts: int = 5, least_z: float = 5.0, least_odds: float = 20.0, least_kind_odds: float = 50.0) -> list[tuple[dict[str, float], float]]:
+    """For bad texts, then for each kind of them: log odds of the marks, and the log odds of any text being such.
 
-    ``labels`` has doc_id and bad (boolean); at most ``most_labels`` of them are used, those with
-    the smallest hashes. A mark counts if ``least_texts`` texts have it, its shares in bad and good texts
-    lie ``least_z`` standard errors apart, and bad texts have it ``least_odds`` times as often. Marks
-    of good texts don't count: one insult isn't made up for by many decent words.
+    ``docs`` has doc_id, text and path. ``labels`` has doc_id, bad, and a column for each kind of bad
+    texts that is learned by itself too (all boolean): among all bad texts, the marks of one kind in a
+    rare language wouldn't stand out. About ``most_labels`` labels are used, spread evenly over the
+    paths. A mark counts if ``least_texts`` texts have it, its shares in such and other texts lie
+    ``least_z`` standard errors apart, and such texts have it ``least_odds`` times as often (for a
+    kind, ``least_kind_odds`` times). Marks of good texts don't count: one insult isn't made up for
+    by many decent words.
     """
-    chosen = labels.filter("bad is not null").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels).select("doc_id", F.col("bad").cast("int").alias("bad"))
-    texts = docs.join(F.broadcast(chosen), "doc_id").select("bad", "text")
-    of_text = corpus.map_texts(texts, lambda bad, texts: {"bad": bad, "marks": [list(marks(t)) for t in texts]}, "bad int, marks array<string>")
+    kinds = ["bad", *(c for c in labels.columns if c not in ("doc_id", "bad"))]
+    labelled = docs.select("doc_id", "path").join(labels.filter("bad is not null"), "doc_id").dropDuplicates(["doc_id"])
+    chosen = corpus.even_sample(corpus.written(labelled, "labels"), "path", most_labels).select("doc_id", F.struct(*(F.col(k).cast("int").alias(k) for k in kinds)).alias("kinds"))
+    texts = docs.join(F.broadcast(chosen), "doc_id").select("kinds", "text")
+    of_text = corpus.map_texts(texts, lambda kinds, texts: {"kinds": kinds, "marks": [list(marks(t)) for t in texts]}, f"kinds struct<{', '.join(f'{k}: int' for k in kinds)}>, marks array<string>")
     of_text = corpus.written(of_text, "marks")
-    n, bad = of_text.agg(F.count("*"), F.coalesce(F.sum("bad"), F.lit(0))).first()
-    good = n - bad
-    if not bad or not good:
-        return {}, -5.0
-    share = (F.col("n") + 1) / (n + 2)
-    apart = F.abs(F.col("bad") / bad - (F.col("n") - F.col("bad")) / good) / F.sqrt(share * (1 - share) * (1 / bad + 1 / good))
-    counted = of_text.select("bad", F.explode("marks").alias("mark")).groupBy("mark").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
-    telling = counted.filter((F.col("n") >= least_texts) & (apart >= least_z)).collect()  # no more than the chosen texts have
-    odds = {r["mark"]: (r["bad"] + 0.5) / (bad + 1) * (good + 1) / (r["n"] - r["bad"] + 0.5) for r in telling}
-    return {m: math.log(x) for m, x in odds.items() if x >= least_odds}, math.log(bad / good)
+    counts = [x for k in kinds for x in (F.coalesce(F.sum(f"kinds.{k}"), F.lit(0)).alias(k), F.coalesce(F.sum(1 - F.col(f"kinds.{k}")), F.lit(0)).alias(f"not_{k}"))]
+    totals = of_text.agg(*counts).first()
+    counted = corpus.written(of_text.select("kinds", F.explode("marks").alias("mark")).groupBy("mark").agg(*counts).filter(F.col("bad") + F.col("not_bad") >= least_texts), "mark-counts")
+    learned = []
+    for k in kinds:
+        such, others = totals[k], totals[f"not_{k}"]
+        if not such or not others:
+            learned.append(({}, -5.0))
+            continue
+        n = F.col(k) + F.col(f"not_{k}")
+        share = (n + 1) / (such + others + 2)
+        apart = F.abs(F.col(k) / such - F.col(f"not_{k}") / others) / F.sqrt(share * (1 - share) * (1 / such + 1 / others))
+        telling = counted.filter((n >= least_texts) & (apart >= least_z)).collect()  # no more than the chosen texts have
+        odds = {r["mark"]: (r[k] + 0.5) / (such + 1) * (others + 1) / (r[f"not_{k}"] + 0.5) for r in telling}
+        learned.append(({m: math.log(x) for m, x in odds.items() if x >= (least_odds if k == "bad" else least_kind_odds)}, math.log(such / others)))
+    return learned
 
 
 def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", strength: float = 50.0) -> DataFrame:
     """Judge each row of ``docs`` (doc_id, text, and the columns ``host`` and ``path``).
 
-    Returns doc_id, host, path, evidence (log odds of being bad by the text alone), site_share (the
+    ``labels`` is that of :func:`learn`. Returns doc_id, host, path, evidence (log odds of being bad by the text alone), site_share (the
     path's share of bad documents after shrinking, ``strength`` being the number of documents that
     weigh as much as the level above), p_bad and kept (p_bad below one half). A text without words,
     an empty or null one, is bad. Null hosts and paths are sites of their own. Without labels of
@@ -67,12 +79,10 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path"))
-    weights, prior = learn(docs.select("doc_id", "text"), labels)
-    shared = spark.sparkContext.broadcast((weights, prior))
+    shared = spark.sparkContext.broadcast(learn(docs.select("doc_id", "text", "path"), labels))
 
     def rows_of(rows: list[dict], texts: list[str]) -> dict[str, list]:
-        weights, prior = shared.value
-        evidence = [prior + sum(weights[m] for m in found & weights.keys()) if (found := marks(t)) else 20.0 for t in texts]
+        evidence = [max(prior + sum(weights[m] for m in found & weights.keys()) for weights, prior in shared.value) if (found := marks(t)) else 20.0 for t in texts]
         return {"doc_id": [r["doc_id"] for r in rows], "host": [r["host"] for r in rows], "path": [r["path"] for r in rows], "evidence": [min(max(x, -20.0), 20.0) for x in evidence]}
 
     scored = corpus.map_texts(docs.select(F.struct("doc_id", "host", "path").alias("row"), "text"), rows_of, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, host string, path string, evidence double")
@@ -91,8 +101,8 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
 
 
 def bad_labels(labels: DataFrame) -> DataFrame:
-    """doc_id and bad: of low quality, or toxic."""
-    return labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    """doc_id, bad (of low quality, or toxic) and, as a kind to be learned by itself, toxic."""
+    return labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"), (F.col("toxic") == 1).alias("toxic"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
