@@ -11,7 +11,8 @@ become all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from functools import cache
+from math import ceil, comb, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,21 @@ from envpanel.llm import corpus, words
 from envpanel.llm.components import components
 from envpanel.session import ensure_package_on_workers
 
-BANDS, ROWS, BATCH = 24, 7, 28
+ROWS, BATCH = 7, 28
 BLOCK = 256  # classes in each half of a block
-_rng = np.random.default_rng(5)
-_FACTORS = _rng.integers(1, 2**31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _rng.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32)
+
+
+def bands_for(threshold: float, miss: float) -> int:
+    """Fewest bands, in whole batches, of which a pair at ``threshold`` shares none with a probability of ``miss`` at most."""
+    least = log(miss) / log1p(-(threshold**ROWS)) if threshold < 1 else 1
+    return ceil(least * ROWS / BATCH) * BATCH // ROWS
+
+
+@cache
+def hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of ``n`` hash functions, the same in every process."""
+    rng = np.random.default_rng(5)
+    return rng.integers(1, 2**31, (n, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1), rng.integers(0, 2**32, (n, 1), dtype=np.uint32)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -36,12 +47,13 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(shingles[bounds[i] : bounds[i + 1]])
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, bands: int) -> np.ndarray:
     """The MinHash signature of a set that isn't empty."""
-    low = np.full(BANDS * ROWS, 2**32 - 1, np.uint32)
+    factors, shifts = hash_functions(bands * ROWS)
+    low = np.full(bands * ROWS, 2**32 - 1, np.uint32)
     for at in range(0, len(shingles), 4096):
         part = (shingles[at : at + 4096] >> np.uint64(32)).astype(np.uint32)
-        np.minimum(low, (part * _FACTORS + _SHIFTS).min(axis=1), out=low)
+        np.minimum(low, (part * factors + shifts).min(axis=1), out=low)
     return low
 
 
@@ -54,11 +66,11 @@ def least_matches(threshold: float, miss: float) -> list[int]:
     def similar(matches: int, n: int) -> float:
         return sum(comb(n + 1, k) * threshold**k * (1 - threshold) ** (n + 1 - k) for k in range(matches + 1))
 
-    return [next(m for m in range(n + 1) if similar(m, n) >= miss) for n in range(BATCH, BANDS * ROWS + 1, BATCH)]
+    return [next(m for m in range(n + 1) if similar(m, n) >= miss) for n in range(BATCH, bands_for(threshold, miss) * ROWS + 1, BATCH)]
 
 
-def describe(docs: DataFrame, size: int) -> DataFrame:
-    """n_shingles, set_id (equal for equal sets) and the band hashes of each text; the last two are null without shingles."""
+def describe(docs: DataFrame, size: int, n_bands: int) -> DataFrame:
+    """n_shingles, set_id (equal for equal sets) and the ``n_bands`` band hashes of each text; the last two are null without shingles."""
     ensure_package_on_workers(docs.sparkSession)
     key = docs.schema["doc_id"].dataType.simpleString()
 
@@ -72,8 +84,8 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
                     bands.append(None)
                     continue
                 ids.append(np.array([shingles.sum(), words.mix(shingles).sum()]).tobytes())
-                rolled = np.arange(BANDS, dtype=np.uint64)
-                for row in signature(shingles).reshape(BANDS, ROWS).T:
+                rolled = np.arange(n_bands, dtype=np.uint64)
+                for row in signature(shingles, n_bands).reshape(n_bands, ROWS).T:
                     rolled = words.mix(rolled * np.uint64(31) + row)
                 bands.append(rolled.view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "bands"])
@@ -94,7 +106,7 @@ def joined_in_block(ids: list, sets: list[np.ndarray], threshold: float, least:
     if len(ids) == 2:
         pairs = np.array([[0, 1]])
     else:
-        signatures = np.array([signature(s) for s in sets])
+        signatures = np.array([signature(s, len(least) * BATCH // ROWS) for s in sets])
         pairs, matches = np.stack(np.triu_indices(len(ids), 1), axis=1), 0
         for k, enough in enumerate(least):
             rows = signatures[:, k * BATCH : (k + 1) * BATCH]
@@ -142,12 +154,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, miss
     """Group documents whose sets of ``size``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over such links) and
-    kept (true for that document alone). ``miss`` is the probability with which pruning may lose a
-    pair. A text with fewer words is one shingle; an empty or null one has none and is linked with
+    kept (true for that document alone). ``miss`` is the probability with which the bands, and
+    again pruning, may lose a pair. A text with fewer words is one shingle; an empty or null one has none and is linked with
     nothing. Integer keys; rows that repeat a doc_id repeat its result.
     """
     docs = corpus.id_and_text(docs, id_col, text_col)
-    described = corpus.written(describe(docs, size), "shingles")
+    described = corpus.written(describe(docs, size, bands_for(threshold, miss)), "shingles")
     classes = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     buckets = described.join(classes, ["set_id", "doc_id"]).select("doc_id", F.explode("bands").alias("bucket")).distinct()
     firsts = buckets.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
