@@ -1,11 +1,12 @@
 """Find near-duplicate documents: MinHash bands, Bayesian pruning, exact confirmation.
 
 Texts with equal shingle sets become one class first. Classes that share a band of their MinHash
-signature are candidates; connected candidates form a group. A group's classes are compared in
-blocks of bounded size, whatever the group's size: signatures are compared batch by batch, a pair
-is dropped once it is improbable that it is similar enough, and the rest is confirmed on the full
-sets. A block returns only the links that join what isn't joined yet, so copies of copies never
-become all pairs.
+signature are candidates; connected candidates form a group. Each class is compared with one other
+first, the smallest that it shares a band with, which joins most of what belongs together, however
+large the group. Only where a group is still apart are its parts compared with each other, in
+blocks of bounded size, and members of one part never among themselves. To compare a pair, its
+signatures are held against each other batch by batch; it is dropped once it is improbable that it
+is similar enough, and the rest is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from envpanel.session import ensure_package_on_workers
 
 ROWS, BATCH = 7, 28
 BLOCK = 256  # classes in each half of a block
+MARKS = 1 << 24
 
 
 def bands_for(threshold: float, miss: float) -> int:
@@ -93,63 +95,111 @@ def describe(docs: DataFrame, size: int, n_bands: int) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {key}, n_shingles long, set_id binary, bands array<bigint>")
 
 
-def joined_in_block(ids: list, sets: list[np.ndarray], threshold: float, least: list[int]) -> list[tuple]:
-    """Links that join all classes of a block that similar pairs connect."""
-    root = list(range(len(ids)))
+def similar_links(pairs: np.ndarray, block: pa.Table, labels: list, threshold: float, least: list[int]) -> pa.Table:
+    """Links a, b that join those classes of ``block`` that similar ``pairs`` of rows connect; equal ``labels`` are joined already."""
+    ids, sets = block["doc_id"].to_pylist(), [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
+    signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint32).reshape(len(ids), -1)
+    first: dict = {}
+    root = [first.setdefault(label, i) for i, label in enumerate(labels)]
 
     def top(i: int) -> int:
         while root[i] != i:
             root[i] = i = root[root[i]]
         return i
 
-    found = []
-    if len(ids) == 2:
-        pairs = np.array([[0, 1]])
-    else:
-        signatures = np.array([signature(s, len(least) * BATCH // ROWS) for s in sets])
-        pairs, matches = np.stack(np.triu_indices(len(ids), 1), axis=1), 0
-        for k, enough in enumerate(least):
-            rows = signatures[:, k * BATCH : (k + 1) * BATCH]
-            matches = matches + np.concatenate([(rows[p[:, 0]] == rows[p[:, 1]]).sum(axis=1) for p in np.array_split(pairs, len(pairs) // 20_000 + 1)])
-            pairs, matches = pairs[matches >= enough], matches[matches >= enough]
-        pairs = pairs[np.argsort(-matches, kind="stable")]
-    for i, j in pairs.tolist():
+    found, matches = [], 0
+    for k, enough in enumerate(least):
+        rows = signatures[:, k * BATCH : (k + 1) * BATCH]
+        matches = matches + np.concatenate([(rows[p[:, 0]] == rows[p[:, 1]]).sum(axis=1) for p in np.array_split(pairs, len(pairs) // 20_000 + 1)])
+        pairs, matches = pairs[matches >= enough], matches[matches >= enough]
+    for i, j in pairs[np.argsort(-matches, kind="stable")].tolist():
         if top(i) != top(j):
             both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if round(100 * threshold) * (len(sets[i]) + len(sets[j]) - both) <= 100 * both:
                 root[top(i)] = top(j)
                 found.append((ids[i], ids[j]))
-    return found
+    return pa.table({"a": pa.array([x[0] for x in found], block["doc_id"].type), "b": pa.array([x[1] for x in found], block["doc_id"].type)})
 
 
-def similar_classes(docs: DataFrame, groups: DataFrame, size: int, threshold: float, miss: float) -> DataFrame:
-    """Links a, b between documents of ``groups`` (doc_id, component) that connect all similar ones."""
-    least, key = least_matches(threshold, miss), docs.schema["doc_id"].dataType.simpleString()
+def possibly_in(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows whose doc_id isn't in ``keys``, found without a shuffle.
 
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The keys' hashes are marked in a bitmap of :data:`MARKS` bits, whatever their number, which every task gets.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    bits = keys.groupBy(F.shiftright(place, 6).alias("__word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(xxhash64(doc_id), {MARKS}) & 63 as int)))").alias("__bits"))
+    return docs.join(F.broadcast(bits), F.shiftright(place, 6) == F.col("__word")).filter(F.expr(f"getbit(__bits, cast(pmod(xxhash64(doc_id), {MARKS}) & 63 as int)) = 1")).select(docs.columns)
+
+
+def with_sets(docs: DataFrame, size: int, n_bands: int) -> DataFrame:
+    """doc_id, shingles and signature of each text, packed."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), size)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], packed], ["doc_id", "component", "blocks", "shingles"])
+            sets = list(shingle_sets(batch.column(1), size))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([signature(s, n_bands).tobytes() for s in sets], pa.binary())], ["doc_id", "shingles", "signature"])
+
+    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles binary, signature binary")
+
+
+def links_to_least(members: DataFrame, pairs: DataFrame, threshold: float, miss: float) -> DataFrame:
+    """Those of ``pairs`` (doc_id and the smaller least, one for each doc_id) that are similar, as a, b.
+
+    All that share a least are dealt into blocks of about BLOCK, and each gets the least one's set too.
+    """
+    bounds, key = least_matches(threshold, miss), members.schema["doc_id"].dataType.simpleString()
+    blocks = pairs.groupBy("least").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = members.join(pairs.join(blocks, "least"), "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    lead = members.join(blocks, members["doc_id"] == blocks["least"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    columns = ["doc_id", "shingles", "signature", "least", "block"]
 
     def link(block: pa.Table) -> pa.Table:
-        block = block.sort_by("doc_id")
-        sets = [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
-        found = joined_in_block(block["doc_id"].to_pylist(), sets, threshold, least)
-        return pa.table({"a": pa.array([x[0] for x in found], block["doc_id"].type), "b": pa.array([x[1] for x in found], block["doc_id"].type)})
-
-    # A group larger than BLOCK is dealt into parts, and each two parts are a block.
-    parts = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = docs.join(groups.join(parts, "component"), "doc_id").select("doc_id", "text", "component", "blocks")
-    sets = members.mapInArrow(to_sets, f"doc_id {key}, component {key}, blocks int, shingles binary")
-    part = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), part))
+        block = block.sort_by("doc_id")  # the least comes first, unless its block has no other
+        rest = np.arange(1, len(block))
+        return similar_links(np.stack([np.zeros_like(rest), rest], axis=1), block, list(range(len(block))), threshold, bounds)
+
+    return own.select(columns).union(lead.select(columns)).groupBy("least", "block").applyInArrow(link, f"a {key}, b {key}")
+
+
+def blocks_between_parts(groups: DataFrame) -> DataFrame:
+    """The blocks, first and second, in which each class of ``groups`` meets the other parts of its group.
+
+    ``groups`` has doc_id, component (the group) and joined (the part). A group's largest part meets
+    only the others. Both sides are dealt into shares of about BLOCK classes, and each two shares are
+    a block, unless both belong to the largest part. Groups that are one part, or two classes (which
+    have been compared), have none.
+    """
+    parts = groups.groupBy("component", "joined").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("component").agg(F.max(F.struct("n", "joined")).alias("top"), F.sum("n").alias("all"), F.count("*").alias("parts"))
+    apart = largest.filter("parts > 1 and all > 2").select(
+        "component", F.col("top.joined").alias("main"), F.ceil((F.col("all") - F.col("top.n")) / BLOCK).cast("int").alias("others"), F.ceil(F.col("top.n") / BLOCK).cast("int").alias("mains"),
+    )
+    is_main, place = F.col("joined") == F.col("main"), F.xxhash64("doc_id")
+    share = F.when(is_main, F.col("others") + F.pmod(place, "mains")).otherwise(F.pmod(place, "others")).cast("int")
+    meets = F.when(is_main, F.sequence(F.lit(0), F.col("others") - 1)).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("others") + F.col("mains") - 1), F.col("share")))
     return (
-        sets.withColumn("part", part).withColumn("other", F.explode(others))
-        .select("doc_id", "shingles", "component", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
-        .groupBy("component", "first", "second").applyInArrow(link, f"a {key}, b {key}")
+        groups.join(apart, "component").withColumn("share", share).withColumn("other", F.explode(meets))
+        .select("doc_id", "component", "joined", F.least("share", "other").alias("first"), F.greatest("share", "other").alias("second"))
     )
 
 
+def links_between_parts(members: DataFrame, groups: DataFrame, threshold: float, miss: float) -> DataFrame:
+    """Links a, b that join what is similar in different parts of a group; see :func:`blocks_between_parts`."""
+    bounds, key = least_matches(threshold, miss), members.schema["doc_id"].dataType.simpleString()
+
+    def link(block: pa.Table) -> pa.Table:
+        block = block.sort_by("doc_id")
+        labels = np.unique(block["joined"].to_numpy(), return_inverse=True)[1]
+        pairs = np.stack(np.triu_indices(len(block), 1), axis=1)
+        return similar_links(pairs[labels[pairs[:, 0]] != labels[pairs[:, 1]]], block, labels.tolist(), threshold, bounds)
+
+    return members.join(blocks_between_parts(groups), "doc_id").groupBy("component", "first", "second").applyInArrow(link, f"a {key}, b {key}")
+
+
+def with_roots(components_of: DataFrame) -> DataFrame:
+    """doc_id and component, the smallest nodes of their components included."""
+    return components_of.select(F.col("node").alias("doc_id"), "component").union(components_of.select("component", "component").distinct())
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, miss: float = 1e-4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``size``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -163,9 +213,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, miss
     classes = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     buckets = described.join(classes, ["set_id", "doc_id"]).select("doc_id", F.explode("bands").alias("bucket")).distinct()
     firsts = buckets.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    candidates = components(buckets.join(firsts, "bucket").select("first", "doc_id"))
-    groups = corpus.written(candidates.select(F.col("node").alias("doc_id"), "component").union(candidates.select("component", "component").distinct()), "groups")
-    linked = components(similar_classes(docs, groups, size, threshold, miss))
+    candidates = corpus.written(buckets.join(firsts, "bucket").filter("first != doc_id").select("first", "doc_id").distinct(), "candidates")
+    groups = corpus.written(with_roots(components(candidates)), "groups")
+    members = corpus.written(with_sets(possibly_in(docs, groups).join(groups.select("doc_id"), "doc_id"), size, bands_for(threshold, miss)), "sets")
+    links = corpus.written(links_to_least(members, candidates.groupBy("doc_id").agg(F.min("first").alias("least")), threshold, miss), "links")
+    parts = groups.join(with_roots(components(links)).withColumnRenamed("component", "joined"), "doc_id", "left").withColumn("joined", F.coalesce("joined", "doc_id"))
+    linked = components(links.union(links_between_parts(members, parts, threshold, miss)))
     joined = classes.join(linked, classes["doc_id"] == linked["node"], "left").select("set_id", F.coalesce("component", "doc_id").alias("component_id"), "copies", "node")
     return (
         described.join(joined.filter("copies > 1 or node is not null"), "set_id", "left")
