@@ -9,12 +9,15 @@ are then NumPy calls on the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,17 +77,16 @@ class Moments:
 def moments(df: DataFrame, columns: list[str]) -> Moments:
     """Means and population covariances of ``columns`` in one aggregation (``covar_pop`` per pair)."""
     k = len(columns)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m_{i}") for i, c in enumerate(columns)]
-    for i in range(k):
-        for j in range(i, k):
-            constant = (F.min(columns[i]) == F.max(columns[i])) | (F.min(columns[j]) == F.max(columns[j]))
-            aggs.append(F.when(constant, 0.0).otherwise(F.covar_pop(columns[i], columns[j])).alias(f"c_{i}_{j}"))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, c in enumerate(columns):
+        aggs += [F.avg(c).alias(f"m_{i}"), (F.min(c) < F.max(c)).alias(f"varies_{i}")]
+        aggs += [F.covar_pop(c, columns[j]).alias(f"c_{i}_{j}") for j in range(i, k)]
     row = df.agg(*aggs).first()
     cov = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
-            v = row[f"c_{i}_{j}"]
-            cov[i, j] = cov[j, i] = 0.0 if v is None else v
+            # Rounding can leave a constant column a tiny covariance.
+            cov[i, j] = cov[j, i] = row[f"c_{i}_{j}"] or 0.0 if row[f"varies_{i}"] and row[f"varies_{j}"] else 0.0
     mean = np.array([np.nan if row[f"m_{i}"] is None else row[f"m_{i}"] for i in range(k)])
     return Moments(columns, int(row["n"]), mean, cov)
 
@@ -150,19 +152,20 @@ def fit_linear(df: DataFrame, features: list[str], label: str) -> LinearFit:
     return LinearFit(features, intercept, beta)
 
 
-def regression_metrics(df: DataFrame, label: str, prediction: str) -> dict[str, float]:
-    """R-squared (0 for a constant label) and explained variance (population variances): one aggregation."""
+def fit_measures(label: str, prediction: str) -> tuple[Column, Column]:
+    """Aggregates ``r2`` and ``explained_variance`` (population variances), both 0 for a constant label."""
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
-    row = df.where(y.isNotNull() & p.isNotNull()).agg(
-        F.sum((y - p) * (y - p)).alias("ss_res"),
-        F.count(F.lit(1)).alias("n"),
-        F.when(F.min(y) == F.max(y), 0.0).otherwise(F.var_pop(y)).alias("var_y"),
-        F.var_pop(y - p).alias("var_r"),
-    ).first()
-    ss_res, n, var_y, var_r = (row[c] for c in ("ss_res", "n", "var_y", "var_r"))
-    r2 = 0.0 if not var_y else 1.0 - ss_res / (var_y * n)
-    ev = 0.0 if not var_y else 1.0 - var_r / var_y
-    return {"r2": float(r2), "explained_variance": float(ev)}
+    both = y.isNotNull() & p.isNotNull()
+    y, error = F.when(both, y), F.when(both, y - p)
+    spread = F.when(F.min(y) < F.max(y), F.var_pop(y))
+    measures = {"r2": F.avg(error * error), "explained_variance": F.var_pop(error)}
+    # To twelve places, so that a fit that explains nothing gets 0.
+    return tuple(F.coalesce(F.round(1 - left / spread, 12), F.lit(0.0)).alias(name) for name, left in measures.items())
+
+
+def regression_metrics(df: DataFrame, label: str, prediction: str) -> dict[str, float]:
+    """R-squared and explained variance over the rows that have both values: one aggregation."""
+    return df.agg(*fit_measures(label, prediction)).first().asDict()
 
 
 def r2_column(df: DataFrame, label: str, prediction: str) -> float:
@@ -172,11 +175,12 @@ def r2_column(df: DataFrame, label: str, prediction: str) -> float:
 @dataclass(frozen=True)
 class ForestSettings:
     """Forest of the disaster-count model: 800 trees, depth at most 20, 3 features per split,
-    at least 2 rows per leaf, no bootstrap."""
+    at least 10 rows to split and 2 per leaf, no bootstrap."""
 
     trees: int = 800
     max_depth: int = 20
     features_per_split: str = "3"
+    min_split: int = 10
     min_leaf: int = 2
     bootstrap: bool = False
     seed: int = 614
@@ -203,14 +207,58 @@ def forest_pipeline(features: list[str] | None = None, label: str = COUNT_LABEL,
 
 def fit_forest(df: DataFrame, features: list[str] | None = None, label: str = COUNT_LABEL,
                settings: ForestSettings | None = None) -> PipelineModel:
+    """The forest as the tree learner fits it, without a minimum of rows to split; see :func:`grow_forest`."""
     features = MEASURES if features is None else features
     train = df.withColumn(label, F.col(label).cast("double"))
     return forest_pipeline(features, label, settings).fit(train)
 
 
-def score(model: PipelineModel, df: DataFrame, features: list[str] | None = None, output: str = "prediction") -> DataFrame:
-    """``df`` with the model's prediction appended (NULL where a feature is NULL); helper columns dropped."""
+def grow_forest(df: DataFrame, path: str, features: list[str] | None = None, label: str = COUNT_LABEL,
+                settings: ForestSettings | None = None, at_once: int = 8) -> PipelineModel:
+    """A forest with all of ``settings``, its trees fitted in up to ``at_once`` jobs side by side.
+
+    The trees of a forest don't depend on each other, and on a few thousand rows a single fit leaves
+    most of a cluster idle. Each job fits its share from its own seed and saves it in the new folder
+    ``path``. A saved forest lists its nodes with their row counts, so there the shares become one
+    forest, and every node of fewer than ``min_split`` rows becomes a leaf, which the learner can't
+    do. Loading leaves out what hung below such a leaf.
+    """
+    s, spark = settings or ForestSettings(), df.sparkSession
+    *stages, forest = forest_pipeline(features, label, s).getStages()
+    prepare = Pipeline(stages=stages).fit(df)
+    train = prepare.transform(df).select("__features", F.col(label).cast("double").alias(label)).persist()
+    jobs = max(1, min(at_once, s.trees // 10))
+
+    def fit(i: int) -> None:
+        share = forest.copy({forest.numTrees: s.trees // jobs + (i < s.trees % jobs), forest.seed: s.seed + i})
+        share.fit(train).write().save(f"{path}/{i}")
+
+    try:
+        with ThreadPoolExecutor(jobs) as pool:
+            list(pool.map(inheritable_thread_target(spark)(fit), range(jobs)))
+    finally:
+        train.unpersist()
+
+    leaf = F.struct(F.lit(-1).alias("featureIndex"), F.array().cast("array<double>").alias("leftCategoriesOrThreshold"), F.lit(-1).alias("numCategories"))
+    node = F.col("nodeData")
+    cut = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1)).withField("gain", F.lit(-1.0)).withField("split", leaf)
+    for part, change in (("data", {"nodeData": F.when(node["rawCount"] < s.min_split, cut).otherwise(node)}), ("treesMetadata", {})):
+        shares = []
+        for i in range(jobs):
+            share = spark.read.parquet(f"{path}/{i}/{part}")
+            before = i * (s.trees // jobs) + min(i, s.trees % jobs)
+            shares.append(share.withColumns({share.columns[0]: F.col(share.columns[0]) + before, **change}))
+        reduce(DataFrame.union, shares).coalesce(jobs).write.parquet(f"{path}/whole/{part}")
+    about = F.regexp_replace("value", r'"numTrees":\d+', f'"numTrees":{s.trees}')
+    spark.read.text(f"{path}/0/metadata").select(about.alias("value")).coalesce(1).write.text(f"{path}/whole/metadata")
+    return PipelineModel([*prepare.stages, RandomForestRegressionModel.load(f"{path}/whole")])
+
+
+def score(model: PipelineModel | None, df: DataFrame, features: list[str] | None = None, output: str = "prediction") -> DataFrame:
+    """``df`` with the model's prediction appended (NULL where a feature is NULL, or without a model); helper columns dropped."""
     features = MEASURES if features is None else features
+    if model is None:
+        return df.drop(output).withColumn(output, F.lit(None).cast("double"))
     any_null = F.lit(False)
     for f in features:
         any_null = any_null | F.col(f).isNull()

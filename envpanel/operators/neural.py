@@ -315,30 +315,3 @@ def predict(data: DataFrame, features: list[str], family, theta: np.ndarray, key
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data.select(*keys).schema.fields) + ", prediction double"
     return data.select(*keys, *features).mapInPandas(score, schema)
-
-
-def held_out_scores(data: DataFrame, features: list[str], label: str, family, theta: np.ndarray,
-                    held_out: np.ndarray, fold_col: str) -> np.ndarray:
-    """R-squared of every model on its held-out fold, from one pass of per-fold sums."""
-    ensure_package_on_workers(data.sparkSession)
-    payload = pickle.dumps((family, theta, held_out))
-
-    def sums(batches):
-        fam, th, out_fold = pickle.loads(payload)
-        k = th.shape[0]
-        acc = np.zeros((k, 4))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[features].to_numpy(dtype=float)
-            y = pdf[label].to_numpy(dtype=float)
-            w = (pdf[fold_col].to_numpy()[None, :] == out_fold[:, None]).astype(float)
-            r = fam.predict(th, x) - y[None, :]
-            acc += np.stack([np.sum(w * r * r, 1), np.sum(w * y, 1), np.sum(w * y * y, 1), w.sum(1)], axis=1)
-        yield pd.DataFrame({"blob": [pickle.dumps(acc)]})
-
-    parts = data.select(*features, label, fold_col).mapInPandas(sums, "blob binary").collect()
-    acc = sum(pickle.loads(r.blob) for r in parts)
-    ss_res, sy, syy, n = acc.T
-    ss_tot = syy - np.where(n > 0, sy * sy / np.maximum(n, 1), 0.0)
-    return np.where(ss_tot > 0, 1.0 - ss_res / np.where(ss_tot > 0, ss_tot, 1.0), 0.0)

@@ -93,14 +93,48 @@ def ramp(accepted_scenarios: DataFrame, projected: DataFrame, base_year: int = B
     )
 
 
-def apply_cut(ramped: DataFrame) -> DataFrame:
-    """The county rows' features with the scenario measure replaced by its stepped value."""
+def apply_cut(ramped: DataFrame, cut: str = "stepped", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The county rows' features with the scenario measure replaced by its ``cut`` value, and the columns ``keep``."""
     return ramped.select(
-        "scenario_id", "year",
-        *[F.when(F.col("measure") == m, F.col("stepped")).otherwise(F.col(m)).alias(m) for m in MEASURES],
+        "scenario_id", "year", *keep,
+        *[F.when(F.col("measure") == m, F.col(cut)).otherwise(F.col(m)).alias(m) for m in MEASURES],
     )
 
 
+def cut_each(projected: DataFrame, measures: list[str], percent: float, target_year: int, base_year: int = BASE_YEAR) -> DataFrame:
+    """Every projected row as it is (``cut`` NULL) and once for each of ``measures`` cut alone, to its target in ``target_year``.
+
+    A measure without a value in the county's target year isn't cut.
+    """
+    at_target = projected.where(F.col("year") == target_year).select(*KEYS, *[F.col(m).alias(f"__{m}") for m in measures])
+    share = (F.least(F.col("year"), F.lit(target_year)) - base_year) * (percent / 100 / (target_year - base_year))
+
+    def version(cut: str | None) -> Column:
+        value = lambda m: F.greatest(F.col(m) - F.col(f"__{m}") * share, F.lit(0.0)) if m == cut else F.col(m)
+        return F.struct(F.lit(cut).cast("string").alias("cut"), *[value(m).alias(m) for m in MEASURES])
+
+    versions = F.array(version(None), *[F.when(F.col(f"__{m}").isNotNull(), version(m)) for m in measures])
+    return projected.join(at_target, KEYS, "left").select(*KEYS, "year", F.explode(versions).alias("v")).where("v is not null").select(*KEYS, "year", "v.*")
+
+
+def exact_sum(value: Column) -> Column:
+    """A sum that doesn't depend on the order of its terms, to twelve places."""
+    return F.sum(value.cast("decimal(32,12)"))
+
+
+def rank_cuts(scored: DataFrame, measures: list[str], prediction: str) -> DataFrame:
+    """Per county, the cuts of :func:`cut_each` ranked by the predicted disasters that each avoids over all years."""
+    same_row = Window.partitionBy(*KEYS, "year")
+    base = F.max(F.when(F.col("cut").isNull(), F.col(prediction))).over(same_row)
+    totals = scored.withColumn("base", base).where("cut is not null and base is not null").groupBy(*KEYS, F.col("cut").alias("measure")).agg(
+        F.count("*").alias("years"), exact_sum(F.col("base")).cast("double").alias("baseline_disasters"),
+        exact_sum(F.col("base") - F.col(prediction)).cast("double").alias("avoided"),
+    )
+    order = F.array_position(F.array(*map(F.lit, measures)), F.col("measure"))
+    rank = F.row_number().over(Window.partitionBy(*KEYS).orderBy(F.desc("avoided"), order))
+    return totals.select(*KEYS, "measure", "years", "baseline_disasters", "avoided", rank.alias("rank"))
+
+
 def json_documents(predictions: DataFrame, value_columns: list[str]) -> DataFrame:
     """One JSON object per scenario: keys are years as text, ascending; values are objects of the
     given columns, NULL written as null. Each group holds one scenario's projected years."""

@@ -8,8 +8,10 @@ series' floor and cap.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +127,7 @@ def run_forecasts(spark: SparkSession, data_dir: str, plan: fc.ForecastPlan | No
     return fc.forecast(history(spark, data_dir, measures), replace(plan, min_points=series.MIN_POINTS))
 
 
+JOBS_AT_ONCE = 4
 RESULTS = f"{KEYS[0]} string, {KEYS[1]} string, year_month date, is_forecast boolean, yhat double, status string, measure string"
 LOG = "n long, measure string, history long"
 
@@ -132,7 +135,7 @@ LOG = "n long, measure string, history long"
 def forecast_results(spark: SparkSession, data_dir: str, anew: bool = False) -> DataFrame:
     """The written forecasts of all measures, with a row and its ``status`` for each series that was skipped.
 
-    Each measure is fitted and written by a job of its own, and a log beside the table records
+    Each measure is fitted and written by a job of its own, some at once, and a log beside the table records
     which history its results came from. Only measures whose history differs from that are
     fitted, so a stopped run goes on where it stopped and rows that arrived since are not
     missed. ``anew`` fits all measures again if the run before was finished.
@@ -156,11 +159,17 @@ def forecast_results(spark: SparkSession, data_dir: str, anew: bool = False) ->
         spark.createDataFrame([(n, measure, histories.get(measure))], LOG).coalesce(1).write.mode("append").parquet(log)
 
     plan = fc.ForecastPlan(min_points=series.MIN_POINTS)
-    for measure in sorted(histories):
-        if done.get(measure) != histories[measure]:
-            fitted = fc.forecast(hist.where(F.col("measure") == measure), plan)
-            fitted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("measure").parquet(results)
-            record(measure)
+
+    def fit(measure: str) -> str:
+        fitted = fc.forecast(hist.where(F.col("measure") == measure), plan)
+        fitted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("measure").parquet(results)
+        return measure
+
+    # Side by side: a measure's last series would leave the rest of the cluster waiting.
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(fit), m) for m in sorted(histories) if done.get(m) != histories[m]]
+        for job in as_completed(jobs):
+            record(job.result())
     if None not in done:
         record(None)
     if not histories:

@@ -1,41 +1,36 @@
-"""Neural, kernel and tuned-forest jobs over the complete count training rows.
+"""Neural and kernel jobs, and a comparison of all regressors, over the complete count training rows.
 
 Training rows are written once per job and read back (cached), so the many
-passes of the optimizers never recompute the panel chain. Folds and the
-train/test split come from seeded hashes of the row keys: the same rows land in
+passes of the optimizers never recompute the panel chain. The
+train/test split comes from a seeded hash of the row keys: the same rows land in
 the same part whatever the partitioning.
 """
 
 from __future__ import annotations
 
-import itertools
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpanel.constants import COUNT_LABEL, KEYS, MEASURES
 from envpanel.operators import models, neural
+from envpanel.plans import modeling
 from envpanel.plans.modeling import SPLIT_SEED, TEST_SHARE, complete_training_rows
 from envpanel.session import job_path
 from envpanel.sources.tables import write_table
 
 ROW_KEYS = [*KEYS, "year"]
-FOLDS = 5
-FOLD_SEED = 42
+SVR_MAX_ITER = 20_000  # far beyond what the tolerance needs
 
 
 def _rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Complete training rows with part and fold, written once and cached for the optimizer's passes."""
+    """Complete training rows with their part, written once and cached for the optimizer's passes."""
     rows = complete_training_rows(spark, data_dir).withColumn(COUNT_LABEL, F.col(COUNT_LABEL).cast("double"))
     rows = models.split(rows, ROW_KEYS, TEST_SHARE, SPLIT_SEED)
-    rows = rows.withColumn("fold", F.pmod(F.xxhash64(*[F.col(k) for k in ROW_KEYS], F.lit(FOLD_SEED)), F.lit(FOLDS)).cast("int"))
     return write_table(rows, job_path(spark, data_dir, "learning", name)).cache()
 
 
@@ -78,7 +73,7 @@ def mlp_regression(spark: SparkSession, data_dir: str, hidden: int = 5, alpha: f
 
 
 def kernel_svr_regression(spark: SparkSession, data_dir: str, epsilon: float = 1.0, c: float = 1.0,
-                          components: int = 200, max_iter: int = 500) -> DataFrame:
+                          components: int = 200, max_iter: int = SVR_MAX_ITER) -> DataFrame:
     """RBF support-vector regression (epsilon 1.0, gamma 1/(features x variance)) fitted and scored on the train part.
 
     The kernel is approximated by random Fourier features, so the fit is a distributed linear
@@ -95,98 +90,56 @@ def kernel_svr_regression(spark: SparkSession, data_dir: str, epsilon: float = 1
                          F.lit(r2).alias("train_r2"))
 
 
-# The network grid: iteration caps, L2 penalties, hidden widths (two equal layers) and seeds.
-MLP_GRID = {
-    "max_iter": [1000, 1500, 2000],
-    "alpha": [1e-1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6],
-    "hidden_units": [5, 10, 20, 25],
-    "seed": [0, 1, 2, 3],
-}
+def fit_linear(spark: SparkSession, data_dir: str, train: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("prediction", models.fit_linear(train, MEASURES, COUNT_LABEL).predict())
 
 
-def mlp_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold cross-validation of the network over the 288-setting grid; mean held-out R-squared each.
+def fit_forest(spark: SparkSession, data_dir: str, train: DataFrame, rows: DataFrame) -> DataFrame:
+    return modeling.fit_forest(spark, data_dir, train).transform(rows)
 
-    All 1,440 fold-and-setting fits train together: each optimizer pass evaluates every model on
-    the rows of its training folds.
-    """
-    rows = _rows(spark, data_dir, "grid_rows")
-    data = models.standardize(rows, MEASURES).cache()
-    settings = list(itertools.product(*MLP_GRID.values()))
-    fits = [(s, fold) for s in settings for fold in range(FOLDS)]
-    family = neural.MLP(
-        len(MEASURES),
-        np.array([s[2] for s, _ in fits]), np.array([s[1] for s, _ in fits]), np.array([s[3] for s, _ in fits]),
-    )
-    held_out = np.array([fold for _, fold in fits])
-    caps = np.array([s[0] for s, _ in fits])
-    theta, _ = neural.train(data, MEASURES, COUNT_LABEL, family, caps, held_out=held_out, fold_col="fold")
-    r2 = neural.held_out_scores(data, MEASURES, COUNT_LABEL, family, theta, held_out, "fold")
-    mean = r2.reshape(len(settings), FOLDS).mean(axis=1)
-    best = int(np.argmax(mean))
-    out = [(int(s[0]), float(s[1]), int(s[2]), int(s[3]), float(mean[i]), i == best) for i, s in enumerate(settings)]
-    return spark.createDataFrame(out, "max_iter int, alpha double, hidden_units int, seed int, mean_r2 double, best boolean")
-
-
-# The forest space: trees, features per split, depth (None is unlimited), minimum split, minimum leaf, bootstrap.
-FOREST_SPACE = {
-    "trees": list(range(200, 2001, 200)),
-    "features_per_split": ["all", "3"],
-    "max_depth": [*range(10, 111, 10), None],
-    "min_split": [2, 3, 4, 5, 10],
-    "min_leaf": [1, 2, 3, 4],
-    "bootstrap": [True, False],
+
+def fit_family(family, max_iter: int):
+    """A regressor trained on standardized features, with the means and deviations of the train part."""
+    def fit(spark: SparkSession, data_dir: str, train: DataFrame, rows: DataFrame) -> DataFrame:
+        stats = models.mean_and_deviation(train, MEASURES)
+        theta, _ = neural.train(models.standardize(train, MEASURES, stats).cache(), MEASURES, COUNT_LABEL, family, max_iter)
+        return neural.predict(models.standardize(rows, MEASURES, stats).select("part", COUNT_LABEL, *MEASURES), MEASURES, family, theta, ["part", COUNT_LABEL])
+
+    return fit
+
+
+def fit_mean(spark: SparkSession, data_dir: str, train: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("prediction", F.lit(train.agg(F.avg(COUNT_LABEL)).first()[0]))
+
+
+# Each takes the session, the input folder, the train part and all rows, and returns all rows with a prediction.
+REGRESSORS = {
+    "linear": fit_linear,
+    "forest": fit_forest,
+    "neural": fit_family(neural.MLP(len(MEASURES), np.array([5]), np.array([0.01]), np.array([1])), 5000),
+    "kernel": fit_family(neural.FourierSVR(len(MEASURES), 1.0 / len(MEASURES), 1.0, 1.0, 200), SVR_MAX_ITER),
+    "mean": fit_mean,
 }
-MAX_SPARK_DEPTH = 30
-
-
-def sample_forest_settings(n: int = 100, seed: int = 42) -> list[tuple]:
-    """``n`` settings drawn from :data:`FOREST_SPACE`, depth clamped to what Spark allows, duplicates removed."""
-    rng = np.random.default_rng(seed)
-    space = list(itertools.product(*FOREST_SPACE.values()))
-    picks = rng.choice(len(space), size=n, replace=False)
-    seen, out = set(), []
-    for i in picks:
-        trees, feats, depth, split, leaf, boot = space[i]
-        depth = MAX_SPARK_DEPTH if depth is None else min(depth, MAX_SPARK_DEPTH)
-        setting = (trees, feats, depth, split, leaf, boot)
-        if setting not in seen:
-            seen.add(setting)
-            out.append(setting)
-    return out
-
-
-def forest_random_search(spark: SparkSession, data_dir: str, n: int = 100, parallelism: int = 8) -> DataFrame:
-    """Five-fold cross-validation of sampled forest settings; the best one is refitted on all rows and saved.
-
-    Spark forests have no minimum-rows-to-split setting, so settings that differ only there share
-    one Spark fit. Fits run ``parallelism`` at a time.
+
+
+def compare_models(spark: SparkSession, data_dir: str, rows: DataFrame, regressors: dict) -> DataFrame:
+    """Fit every regressor on the train part of ``rows`` alone, side by side, and score it on each part.
+
+    Returns model, part, rows, r2 and explained_variance; nothing without train rows.
     """
-    rows = _rows(spark, data_dir, "forest_search_rows")
-    settings = sample_forest_settings(n)
-    assembler = VectorAssembler(inputCols=MEASURES, outputCol="features")
-    forest = RandomForestRegressor(featuresCol="features", labelCol=COUNT_LABEL, seed=7, cacheNodeIds=True)
-    spark_maps, index = [], {}
-    for trees, feats, depth, _, leaf, boot in settings:
-        key = (trees, feats, depth, leaf, boot)
-        if key not in index:
-            index[key] = len(spark_maps)
-            spark_maps.append({
-                forest.numTrees: trees, forest.featureSubsetStrategy: feats, forest.maxDepth: depth,
-                forest.minInstancesPerNode: leaf, forest.bootstrap: boot,
-            })
-    cv = CrossValidator(
-        estimator=Pipeline(stages=[assembler, forest]), estimatorParamMaps=spark_maps,
-        evaluator=RegressionEvaluator(labelCol=COUNT_LABEL, metricName="r2"),
-        numFolds=FOLDS, foldCol="fold", parallelism=parallelism,
-    )
-    fitted = cv.fit(rows)
-    fitted.bestModel.write().overwrite().save(job_path(spark, data_dir, "models", "forest_search_best"))
-    out = []
-    for s in settings:
-        trees, feats, depth, split, leaf, boot = s
-        score = float(fitted.avgMetrics[index[(trees, feats, depth, leaf, boot)]])
-        out.append((trees, feats, depth, split, leaf, boot, score))
-    return spark.createDataFrame(
-        out, "trees int, features_per_split string, max_depth int, min_split int, min_leaf int, bootstrap boolean, mean_r2 double"
-    )
+    train = rows.where(F.col("part") == "train")
+    result = "model string, part string, rows long, r2 double, explained_variance double"
+    if train.isEmpty():
+        return spark.createDataFrame([], result)
+
+    def measure(model: str) -> list[tuple]:
+        scored = regressors[model](spark, data_dir, train, rows)
+        return [(model, *r) for r in scored.groupBy("part").agg(F.count("*"), *models.fit_measures(COUNT_LABEL, "prediction")).collect()]
+
+    with ThreadPoolExecutor(len(regressors)) as pool:
+        return spark.createDataFrame([r for found in pool.map(inheritable_thread_target(spark)(measure), regressors) for r in found], result)
+
+
+def compare_disaster_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well five regressors of disaster counts predict the rows they were fitted on and those they weren't."""
+    return compare_models(spark, data_dir, _rows(spark, data_dir, "compared_rows"), REGRESSORS)

@@ -6,6 +6,8 @@ scoring jobs load the saved model once and score whole tables with it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from envpanel.sources.tables import read_table, write_csv, write_table
 
 SPLIT_SEED = 614
 TEST_SHARE = 0.3
+ROWS_PER_TASK = 20_000
 
 
 def complete_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +80,7 @@ def forest_path(spark: SparkSession, data_dir: str) -> str:
 
 
 # Forests loaded in this process, by application and saved path: a run loads its model once.
-_LOADED: dict[tuple[str, str], PipelineModel] = {}
+_LOADED: dict[tuple[str, str], PipelineModel | None] = {}
 
 
 def forest_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,32 +95,40 @@ def forest_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.complete_rows(rows, empty) if empty else rows
 
 
-def fit_and_save_forest(spark: SparkSession, data_dir: str, rows: DataFrame) -> PipelineModel:
-    """Fit the forest on the training rows and save it, replacing an earlier model."""
-    model = models.fit_forest(rows.repartition(spark.sparkContext.defaultParallelism))
-    path = forest_path(spark, data_dir)
-    model.write().overwrite().save(path)
-    mark_complete(spark, path)
-    loaded = PipelineModel.load(path)
-    _LOADED[(spark.sparkContext.applicationId, path)] = loaded
-    return loaded
+def fit_forest(spark: SparkSession, data_dir: str, rows: DataFrame) -> PipelineModel | None:
+    """The forest fitted on ``rows``; None without rows. The passes of the tree learner cost more than a few thousand rows, which are one task."""
+    count = rows.count()
+    if not count:
+        return None
+    return models.grow_forest(rows.repartition(-(-count // ROWS_PER_TASK)), job_path(spark, data_dir, "models", f"fitting-{uuid.uuid4().hex}"))
+
+
+def fit_and_save_forest(spark: SparkSession, data_dir: str, rows: DataFrame) -> PipelineModel | None:
+    """Fit the forest on the training rows and save it, replacing an earlier model; without rows nothing is saved."""
+    model, path = fit_forest(spark, data_dir, rows), forest_path(spark, data_dir)
+    if model is not None:
+        model.write().overwrite().save(path)
+        mark_complete(spark, path)
+        model = PipelineModel.load(path)
+    _LOADED[(spark.sparkContext.applicationId, path)] = model
+    return model
 
 
-def load_forest(spark: SparkSession, data_dir: str, retrain: bool = False) -> PipelineModel:
-    """The saved forest of this input folder; fitted and saved first when there is none (or on ``retrain``)."""
+def load_forest(spark: SparkSession, data_dir: str) -> PipelineModel | None:
+    """The saved forest of this input folder; fitted and saved first when there is none. None if there are no rows to fit it on."""
     key = (spark.sparkContext.applicationId, forest_path(spark, data_dir))
-    if not retrain and key in _LOADED:
-        return _LOADED[key]
-    if not retrain and is_complete(spark, key[1]):
+    if key not in _LOADED:
+        if not is_complete(spark, key[1]):
+            return fit_and_save_forest(spark, data_dir, forest_training_rows(spark, data_dir))
         _LOADED[key] = PipelineModel.load(key[1])
-        return _LOADED[key]
-    return fit_and_save_forest(spark, data_dir, forest_training_rows(spark, data_dir))
+    return _LOADED[key]
 
 
 def train_disaster_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the disaster-count forest on all training rows, save it, and predict those rows with the reloaded model."""
     rows = forest_training_rows(spark, data_dir)
-    scored = fit_and_save_forest(spark, data_dir, rows).transform(rows)
+    model = fit_and_save_forest(spark, data_dir, rows)
+    scored = model.transform(rows) if model else models.score(None, rows)
     return scored.select(*KEYS, "year", COUNT_LABEL, F.col("prediction").cast("double"))
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from envpanel.constants import COUNT_LABEL, MEASURES
-from envpanel.operators import models
+from envpanel.constants import COUNT_LABEL, MEASURES, POLLUTANT_MEASURES
+from envpanel.operators import models, panel
 from envpanel.operators import scenarios as sc
 from envpanel.plans.modeling import load_forest, projected_features
 from envpanel.session import job_path
@@ -60,6 +60,25 @@ def scenario_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.json_documents(predictions(spark, data_dir), [*MEASURES, COUNT_LABEL])
 
 
+def disasters_avoided_by_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted disasters per year with and without each accepted cut, when it reaches its target in the target year.
+
+    The projected rows are scored once as they are, and once for each scenario with its cut.
+    """
+    model = load_forest(spark, data_dir)
+    baseline = models.score(model, projected_features(spark, data_dir), output="baseline_disasters")
+    cut = sc.apply_cut(sc.ramp(sc.accepted(validated(spark, data_dir)), baseline), "to_target", ("to_target", "baseline_disasters"))
+    both = models.score(model, cut, output="cut_disasters").withColumn("avoided", F.col("baseline_disasters") - F.col("cut_disasters"))
+    total = sc.exact_sum(F.col("avoided")).over(Window.partitionBy("scenario_id")).cast("double")
+    return both.select("scenario_id", "year", F.col("to_target").alias("cut_value"), "baseline_disasters", "cut_disasters", "avoided", total.alias("total_avoided"))
+
+
+def rank_pollutant_cuts(spark: SparkSession, data_dir: str, percent: float = 50.0, target_year: int = 2025) -> DataFrame:
+    """For every county, its pollutants ranked by the predicted disasters that halving each one would avoid."""
+    versions = panel.complete_rows(sc.cut_each(projected_features(spark, data_dir), POLLUTANT_MEASURES, percent, target_year))
+    return sc.rank_cuts(models.score(load_forest(spark, data_dir), versions), POLLUTANT_MEASURES, "prediction")
+
+
 # ---- SQL checks of the jobs above ----
 
 _PROJECTED_LONG = "\nUNION ALL\n".join(

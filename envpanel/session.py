@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -75,6 +76,7 @@ def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ensure_package_on_workers(spark: SparkSession) -> None:
@@ -85,19 +87,20 @@ def ensure_package_on_workers(spark: SparkSession) -> None:
     ``addPyFile``; where the package is already installed on the workers this is harmless.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(package_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="envpanel-pkg-"), "envpanel.zip")
-    with zipfile.ZipFile(archive, "w") as z:
-        for root, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    z.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    with _SHIPPING:  # jobs can start from several threads
+        if sc.applicationId in _SHIPPED:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        parent = os.path.dirname(package_dir)
+        archive = os.path.join(tempfile.mkdtemp(prefix="envpanel-pkg-"), "envpanel.zip")
+        with zipfile.ZipFile(archive, "w") as z:
+            for root, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(root, name)
+                        z.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(archive)
+        _SHIPPED.add(sc.applicationId)
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:

@@ -6,6 +6,8 @@ scan resolves columns by name) and a scan reads only the columns a job uses.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,6 +111,20 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     return df.sparkSession.read.schema(df.schema).options(**options).csv(path)
 
 
+# Stands for a missing value while a file is read: a text that holds it can't come from a CSV file.
+_MISSING = "\x00\x00"
+
+
+def header_layouts(spark: SparkSession, paths: list[str], encoding: str = "UTF-8") -> dict[str, list[str]]:
+    """The files below ``paths`` by their first line.
+
+    One scan of text lines: a file's first line is the first that the task reading its first bytes sees.
+    """
+    lines = spark.read.option("encoding", encoding).option("recursiveFileLookup", "true").text(paths)
+    first = lines.where("_metadata.file_block_start = 0").groupBy(F.col("_metadata.file_path").alias("file")).agg(F.first("value").alias("header"))
+    return {r.header.removeprefix("\ufeff"): sorted(r.files) for r in first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()}
+
+
 def read_delivered_csv(
     spark: SparkSession,
     paths: str | list[str],
@@ -117,29 +133,25 @@ def read_delivered_csv(
     encoding: str = "UTF-8",
     null_value: str | None = None,
 ) -> DataFrame:
-    """Delivered CSV files with a header, typed to a raw table's declared schema by column name.
-
-    Each path (a file, or a folder of files sharing one header layout) is read on its own as text
-    columns and bound by its header names (``header_names`` maps delivered
-    names such as ``Date Local`` to schema names), so files whose headers come in different
-    orders stay aligned instead of being bound by position; a file missing a schema column is
-    an error. Values are cast with ``try_cast`` (unreadable text becomes NULL); ``encoding`` reads
-    non-UTF-8 deliveries and ``null_value`` names the text that means NULL.
+    """All delivered CSV files below ``paths``, each with a header, typed to a raw table's declared schema.
+
+    Columns bind by header name, never by position, so an archive may mix column orders: files
+    with the same header line are read in one scan, however many there are. ``header_names`` maps delivered
+    names such as ``Date Local`` to schema names; columns that the schema lacks are left out, and
+    a file without one of its columns is an error. Text comes through as written, line breaks and outer
+    blanks included; a field with nothing in it is NULL and a quoted empty one is empty text. Other
+    values are cast with ``try_cast`` (unreadable text becomes NULL). ``encoding`` reads non-UTF-8
+    deliveries and ``null_value`` names a text that means NULL too.
     """
-    schema = RAW_SCHEMAS[name]
-    reader = spark.read.options(**CSV_TEXT).option("header", "true").option("encoding", encoding).option("mode", "PERMISSIVE")
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    typed = []
-    for path in [paths] if isinstance(paths, str) else list(paths):
-        raw = reader.csv(path)
-        rename = {src: dst for src, dst in (header_names or {}).items() if src in raw.columns}
-        raw = raw.withColumnsRenamed(rename) if rename else raw
-        missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    schema, out = RAW_SCHEMAS[name], None
+    for header, files in sorted(header_layouts(spark, [paths] if isinstance(paths, str) else list(paths), encoding).items()):
+        delivered = next(csv.reader([header.rstrip("\r")]))
+        columns = [(header_names or {}).get(c, c) for c in delivered]
+        missing = [f.name for f in schema.fields if f.name not in columns]
         if missing:
-            raise ValueError(f"{path} lacks columns {missing}")
-        typed.append(raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]))
-    out = typed[0]
-    for t in typed[1:]:
-        out = out.unionByName(t)
-    return out
+            raise ValueError(f"{files[0]} lacks columns {missing}")
+        places = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(columns))])
+        raw = spark.read.schema(places).options(**CSV_TEXT, header="true", encoding=encoding, nullValue=null_value or _MISSING).csv(files)
+        typed = raw.select(*[F.col(f"c{columns.index(f.name)}").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+        out = typed if out is None else out.unionByName(typed)
+    return spark.createDataFrame([], schema) if out is None else out
