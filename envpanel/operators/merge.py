@@ -1,90 +1,62 @@
-"""Merging revised rows into current tables, and a table that can be replaced while it is read.
+"""Merging revised rows into current tables, replacing only the partitions that a batch touches.
 
-Merges are a union of the current table with a batch, then one aggregation by
+Merges are a union of the current rows with a batch, then one aggregation by
 key that keeps the winning row. The winner is chosen by a total order on the
 row's own columns, so the result is the same whatever order batches arrive in,
-and merging a batch twice changes nothing.
-
-:class:`MergeTable` keeps two slots under one folder and a small pointer file
-naming the live one. A merge reads the live slot and writes the other, then
-moves the pointer; a reader never sees a half-written table, and a merge that
-stops part-way leaves the live slot untouched.
+and merging a batch twice changes nothing: a merge that stops part-way is
+simply run again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from envpanel.session import path_exists, remove_own
 
 READING_KEY = ["site_id", "parameter_code", "poc", "sample_duration", "day"]
 
 
 class MergeTable:
-    """A Parquet table at ``path`` with two slots and a pointer to the live one."""
-
-    POINTER = "_CURRENT"
-    SLOTS = ("a", "b")
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._hpath = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hpath(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _read_pointer(self) -> str | None:
-        p = self._hpath(f"{self.path}/{self.POINTER}")
-        if not self._fs.exists(p):
-            return None
-        stream = self._fs.open(p)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream)
-            )
-            return reader.readLine().strip()
-        finally:
-            stream.close()
-
-    def _write_pointer(self, slot: str) -> None:
-        """Replace the pointer by renaming a new file over it, so that a stop leaves the old or the new one."""
-        jvm, new = self.spark.sparkContext._jvm, self._hpath(f"{self.path}/{self.POINTER}.new")
-        out = self._fs.create(new, True)
-        try:
-            out.write(bytearray(slot.encode()))
-        finally:
-            out.close()
-        rename = jvm.org.apache.hadoop.fs.Options.Rename
-        how = self.spark.sparkContext._gateway.new_array(rename, 1)
-        how[0] = rename.OVERWRITE
-        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
-        files.rename(self._fs.makeQualified(new), self._fs.makeQualified(self._hpath(f"{self.path}/{self.POINTER}")), how)
-
-    def exists(self) -> bool:
-        return self._read_pointer() is not None
+    """A Parquet table at ``path`` that batches are merged into, partitioned by the SQL expression ``part`` of its columns.
+
+    All rows of a key must fall into one partition.
+    """
+
+    PART = "part"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, part: str):
+        self.spark, self.path, self.part = spark, path.rstrip("/"), part
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def _parts(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema).withColumn(self.PART, F.lit(0))
+        return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(self.PART, T.IntegerType())])).parquet(self.path)
 
     def read(self) -> DataFrame:
-        slot = self._read_pointer()
-        if slot is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return self.spark.read.parquet(f"{self.path}/{slot}")
-
-    def _idle(self) -> str:
-        return self.SLOTS[1] if self._read_pointer() == self.SLOTS[0] else self.SLOTS[0]
-
-    def stage(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` to the idle slot and read it back; the live table stays until :meth:`publish`."""
-        path = f"{self.path}/{self._idle()}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def publish(self) -> None:
-        """Make the table that was staged last the live one."""
-        self._write_pointer(self._idle())
-
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` to the idle slot, then make it live; returns the new live table."""
-        self.stage(df)
-        self.publish()
+        return self._parts().drop(self.PART)
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that ``rows`` fall into; no other files are read."""
+        touched = [r[0] for r in rows.select(F.expr(self.part).cast("int")).distinct().collect()]
+        here = F.col(self.PART).isin(touched)
+        return self._parts().where(here | F.col(self.PART).isNull() if None in touched else here).drop(self.PART)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of the partitions that they fall into, and return the whole table.
+
+        They may come from the table itself, so they are written beside it first.
+        """
+        staged = f"{self.path}-staged-{uuid.uuid4().hex}"
+        rows.select(self.schema.names).withColumn(self.PART, F.expr(self.part).cast("int")).write.parquet(staged)
+        # One task a partition or more: else every task would leave a file in each.
+        new = self.spark.read.parquet(staged).repartition(F.col(self.PART))
+        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.PART).parquet(self.path)
+        remove_own(self.spark, staged)
         return self.read()
 
 
@@ -129,9 +101,6 @@ def merge_distinct(current: DataFrame | None, batch: DataFrame, columns: list[st
     return rows.distinct()
 
 
-def upsert(current: DataFrame | None, changed: DataFrame, keys: list[str]) -> DataFrame:
+def upsert(current: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``changed`` replace the current rows with the same keys; other current rows stay."""
-    if current is None:
-        return changed
-    kept = current.join(changed.select(*keys), keys, "left_anti")
-    return kept.unionByName(changed.select(*current.columns))
+    return current.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*current.columns))

@@ -2,7 +2,7 @@
 
 Batches are slices of the delivered tables or groups of their files, and a rerun
 sees the same batches. Every merge is idempotent and independent of batch
-order, and each table swap is a single pointer move (see ``MergeTable``).
+order, and rewrites only the partitions that it touches (see ``MergeTable``).
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from envpanel.sources.storms import amount_sql as st_amount
 from envpanel.operators import merge
 from envpanel.session import job_path, mark_complete, open_run, path_exists
 from envpanel.sources import readings as rd
-from envpanel.sources.tables import STORM_EVENTS, read_table
+from envpanel.sources.tables import DAILY_READINGS, STORM_EVENTS, read_table
 
 READING_COLUMNS = [*merge.READING_KEY, "measure", "value", "changed"]
+EVENT_RANGE = "event_id div 100000"
 EVENT_COLUMNS = ["event_id", "loaded_at", "deliveries", "damage_property", "damage_crops", "deaths_direct"]
 
 
@@ -31,6 +32,16 @@ def hash_batches(df: DataFrame, n: int, columns: list[str] | None = None, name:
     return df.withColumn(name, F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(n)) + 1)
 
 
+def readings_table(spark: SparkSession, path: str) -> merge.MergeTable:
+    """The latest revision of each reading, by the year of its day."""
+    schema = "site_id long, parameter_code int, poc int, sample_duration string, day date, measure string, value double, changed date"
+    return merge.MergeTable(spark, path, schema, "year(day)")
+
+
+def merge_reading_batch(table: merge.MergeTable, batch: DataFrame) -> None:
+    table.replace(merge.merge_readings(table.beside(batch), batch))
+
+
 def upsert_reading_revisions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Merge revised readings into the current readings table batch by batch; each key keeps its latest revision.
 
@@ -39,12 +50,10 @@ def upsert_reading_revisions(spark: SparkSession, data_dir: str, batches: int =
     raw = read_table(spark, data_dir, "daily_readings")
     typed = rd.typed_readings(raw, read_table(spark, data_dir, "monitor_parameters"))
     sliced = hash_batches(typed, batches)
-    table = merge.MergeTable(spark, job_path(spark, data_dir, "readings", "current"))
-    current = table.read() if table.exists() else None
+    table = readings_table(spark, job_path(spark, data_dir, "readings", "current_by_year"))
     for b in range(1, batches + 1):
-        batch = sliced.where(F.col("batch") == b)
-        current = table.commit(merge.merge_readings(current, batch))
-    return current.select(*READING_COLUMNS)
+        merge_reading_batch(table, sliced.where(F.col("batch") == b))
+    return table.read().select(*READING_COLUMNS)
 
 
 def event_deliveries(raw: DataFrame) -> DataFrame:
@@ -59,14 +68,17 @@ def event_deliveries(raw: DataFrame) -> DataFrame:
     )
 
 
-def merge_event_batch(spark: SparkSession, events: merge.MergeTable, seen: merge.MergeTable, batch: DataFrame) -> None:
+def event_tables(spark: SparkSession, path: str) -> tuple[merge.MergeTable, merge.MergeTable]:
+    """The latest delivery of each event, and the distinct deliveries seen; both by ranges of event ids, which rise with time."""
+    latest = merge.MergeTable(spark, f"{path}/latest", "event_id long, loaded_at timestamp_ntz, damage_property double, damage_crops double, deaths_direct int", EVENT_RANGE)
+    return latest, merge.MergeTable(spark, f"{path}/seen", "event_id long, row_hash long", EVENT_RANGE)
+
+
+def merge_event_batch(events: merge.MergeTable, seen: merge.MergeTable, batch: DataFrame) -> None:
     """Merge one batch of raw deliveries: the latest delivery per event wins; distinct rows are remembered."""
     d = event_deliveries(batch)
-    cur_events = events.read() if events.exists() else None
-    cur_seen = seen.read() if seen.exists() else None
-    seen.commit(merge.merge_distinct(cur_seen, d, ["event_id", "row_hash"]))
-    events.commit(merge.merge_latest(cur_events, d, "event_id", "loaded_at",
-                                     ["damage_property", "damage_crops", "deaths_direct"]))
+    seen.replace(merge.merge_distinct(seen.beside(d), d, ["event_id", "row_hash"]))
+    events.replace(merge.merge_latest(events.beside(d), d, "event_id", "loaded_at", ["damage_property", "damage_crops", "deaths_direct"]))
 
 
 def events_table(events: merge.MergeTable, seen: merge.MergeTable) -> DataFrame:
@@ -95,10 +107,9 @@ def upsert_storm_revisions(spark: SparkSession, data_dir: str, batches: int = 4,
     parts = loaded_at_batches(raw, batches)
     if order == "descending":
         parts = parts[::-1]
-    events = merge.MergeTable(spark, job_path(spark, data_dir, "events", "current"))
-    seen = merge.MergeTable(spark, job_path(spark, data_dir, "events", "deliveries_seen"))
+    events, seen = event_tables(spark, job_path(spark, data_dir, "events", "current_by_id"))
     for batch in parts:
-        merge_event_batch(spark, events, seen, batch)
+        merge_event_batch(events, seen, batch)
     return events_table(events, seen)
 
 
@@ -145,7 +156,7 @@ def resume_ingest(spark: SparkSession, batches: list[DataFrame], parameters: Dat
         written += 1
     committed = sorted(_committed(spark, path))
     if not committed:
-        return spark.createDataFrame([], "batch bigint")
+        return rd.typed_readings(spark.createDataFrame([], DAILY_READINGS), parameters).withColumn("batch", F.lit(0).cast("bigint"))
     table = spark.read.option("basePath", path).parquet(*[f"{path}/batch={i}" for i in committed])
     return table.select(*rd.TYPED_COLUMNS, F.col("batch").cast("bigint").alias("batch"))
 

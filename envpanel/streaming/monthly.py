@@ -12,7 +12,7 @@ merges the latest delivery per event into an events table, then recomputes the
 monthly impact only for the county-month-groups the batch touched (old and new
 versions of the events) and upserts those into the impact table.
 
-Progress is checkpointed, and every upsert writes absolute values, so a batch
+The tables are rewritten by the years and id ranges that a batch touches. Progress is checkpointed, and every upsert writes absolute values, so a batch
 replayed after a restart leaves the same tables.
 """
 
@@ -20,9 +20,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from envpanel.constants import SERIES_KEYS
 from envpanel.operators import impact, merge, panel
+from envpanel.plans.upserts import EVENT_RANGE
 from envpanel.sources import readings as rd
 from envpanel.sources import storms as st
 from envpanel.session import job_path, mark_complete, open_run
@@ -30,6 +32,7 @@ from envpanel.sources.tables import DAILY_READINGS, STORM_EVENTS, read_table
 
 MONTHLY_KEYS = [*SERIES_KEYS, "year_month"]
 IMPACT_KEYS = ["CZ_Name", "State", "year_month", "Event_Type_Group"]
+IMPACT_SCHEMA = "CZ_Name string, State string, year_month date, Event_Type_Group string, Count_Storm_Events long, Total_Injuries long, Total_Deaths long, Total_Damage double"
 
 
 def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None, files_per_batch: int = 1) -> DataFrame:
@@ -59,11 +62,11 @@ def monthly_readings_stream(raw_stream: DataFrame, parameters: DataFrame) -> Dat
 def run_monthly_readings(spark: SparkSession, raw_stream: DataFrame, parameters: DataFrame,
                          table_path: str, checkpoint: str) -> DataFrame:
     """Run the readings stream over all available input, then return the upserted table."""
-    table = merge.MergeTable(spark, table_path)
+    schema = "County_Name string, State_Name string, measure string, year_month date, mean_value double, readings long"
+    table = merge.MergeTable(spark, table_path, schema, "year(year_month)")
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        current = table.read() if table.exists() else None
-        table.commit(merge.upsert(current, batch, MONTHLY_KEYS))
+        table.replace(merge.upsert(table.beside(batch), batch, MONTHLY_KEYS))
 
     query = (
         monthly_readings_stream(raw_stream, parameters).writeStream.outputMode("update")
@@ -93,38 +96,29 @@ def _impact_keys(typed_events: DataFrame) -> DataFrame:
 def run_storm_impact(spark: SparkSession, raw_stream: DataFrame, events_path: str, impact_path: str,
                      checkpoint: str) -> DataFrame:
     """Run the storm stream over all available input, then return the monthly impact table."""
-    events = merge.MergeTable(spark, events_path)
-    impacts = merge.MergeTable(spark, impact_path)
     cols = [c for c in st.EVENT_COLUMNS if c not in ("event_id", "loaded_at")]
+    events = merge.MergeTable(spark, events_path, T.StructType([STORM_EVENTS[c] for c in ("event_id", "loaded_at", *cols)]), EVENT_RANGE)
+    impacts = merge.MergeTable(spark, impact_path, IMPACT_SCHEMA, "year(year_month)")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = st.latest_deliveries(batch)
-        current = events.read() if events.exists() else None
-        touched_ids = latest.select("event_id")
-        old = st.typed_events(current.join(touched_ids, "event_id", "left_semi")) if current is not None else None
-        # The new events go live last: after a stop the batch runs again and finds the old ones, and
+        latest = st.latest_deliveries(batch).persist()
+        old = events.beside(latest)
+        merged = merge.merge_latest(old, latest, "event_id", "loaded_at", cols)
+        touched = latest.select("event_id")
+        affected = _impact_keys(st.typed_events(old.join(touched, "event_id", "left_semi"))).union(
+            _impact_keys(st.typed_events(merged.join(touched, "event_id", "left_semi")))).distinct()
+        # The batch's events in their new form, and all others as they are.
+        now = events.read().join(touched, "event_id", "left_anti").unionByName(merged.join(touched, "event_id", "left_semi"))
+        typed = st.typed_events(now).where(F.col("begin_day").isNotNull())
+        keyed = typed.select("*", *[c.alias(f"__{n}") for n, c in _impact_key_columns().items()])
+        hits = keyed.join(affected.select(*[F.col(k).alias(f"__{k}") for k in IMPACT_KEYS]), [f"__{k}" for k in IMPACT_KEYS], "left_semi")
+        # A month that lost its last event keeps a row with the count 0, which takes the old row's place.
+        recomputed = affected.join(impact.monthly_impact(hits), IMPACT_KEYS, "left").fillna(0, "Count_Storm_Events")
+        impacts.replace(merge.upsert(impacts.beside(affected), recomputed, IMPACT_KEYS))
+        # The events are replaced last: after a stop the batch runs again and finds the old ones, and
         # with them every month that it touches.
-        merged = events.stage(merge.merge_latest(current, latest, "event_id", "loaded_at", cols))
-        new_touched = st.typed_events(merged.join(touched_ids, "event_id", "left_semi"))
-        affected = _impact_keys(new_touched)
-        if old is not None:
-            affected = affected.unionByName(_impact_keys(old))
-        affected = affected.distinct()
-        typed_all = st.typed_events(merged).where(F.col("begin_day").isNotNull())
-        keyed = typed_all.select("*", *[c.alias(f"__{n}") for n, c in _impact_key_columns().items()])
-        hits = keyed.join(
-            affected.select(*[F.col(k).alias(f"__{k}") for k in IMPACT_KEYS]),
-            [f"__{k}" for k in IMPACT_KEYS], "left_semi",
-        ).drop(*[f"__{k}" for k in IMPACT_KEYS])
-        recomputed = impact.monthly_impact(hits)
-        cur_impact = impacts.read() if impacts.exists() else None
-        if cur_impact is not None:
-            kept = cur_impact.join(affected, IMPACT_KEYS, "left_anti")
-            new_table = kept.unionByName(recomputed.select(*cur_impact.columns))
-        else:
-            new_table = recomputed
-        impacts.commit(new_table)
-        events.publish()
+        events.replace(merged)
+        latest.unpersist()
 
     query = (
         raw_stream.writeStream.option("checkpointLocation", checkpoint)
@@ -133,7 +127,7 @@ def run_storm_impact(spark: SparkSession, raw_stream: DataFrame, events_path: st
         .start()
     )
     query.awaitTermination()
-    return impacts.read()
+    return impacts.read().where("Count_Storm_Events > 0")
 
 
 def stream_monthly_readings(spark: SparkSession, data_dir: str) -> DataFrame:

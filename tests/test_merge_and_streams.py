@@ -8,7 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from envpanel.operators import merge
 from envpanel.plans import upserts
 from envpanel.sources import readings as rd
 from envpanel.sources.tables import DAILY_READINGS, STORM_EVENTS, read_table
@@ -34,20 +33,35 @@ def test_reading_revisions_latest_wins_in_any_order(spark, scratch):
     ], DAILY_READINGS)
     params = spark.createDataFrame(PARAMETERS, "parameter_code int, parameter_name string, measure string, standard_unit string")
     typed = rd.typed_readings(raw, params)
-    batches = [typed.limit(0)] + [upserts.hash_batches(typed, 3).where(F.col("batch") == b).drop("batch") for b in (1, 2, 3)]
-    forward = None
-    for b in batches[1:]:
-        forward = merge.merge_readings(forward, b)
-    backward = None
-    for b in batches[:0:-1] + [batches[2]]:
-        backward = merge.merge_readings(backward, b)
-    got = {r.day.isoformat(): r.value for r in forward.collect()}
-    assert got == {"2015-01-05": 5.0, "2015-01-06": 3.0, "2015-01-07": 4.0}
-    assert rows_of(forward) == rows_of(backward)
-    table = merge.MergeTable(spark, os.path.join(scratch, "current"))
-    first = rows_of(table.commit(forward))
-    again = rows_of(table.commit(merge.merge_readings(table.read(), batches[1])))
-    assert first == again
+    batches = [upserts.hash_batches(typed, 3).where(F.col("batch") == b).drop("batch") for b in (1, 2, 3)]
+    tables = {name: upserts.readings_table(spark, os.path.join(scratch, name)) for name in ("forward", "backward")}
+    for name, order in (("forward", batches), ("backward", batches[::-1] + [batches[1]])):
+        for b in order:
+            upserts.merge_reading_batch(tables[name], b)
+    assert {r.day.isoformat(): r.value for r in tables["forward"].read().collect()} == {"2015-01-05": 5.0, "2015-01-06": 3.0, "2015-01-07": 4.0}
+    assert rows_of(tables["forward"].read()) == rows_of(tables["backward"].read())
+
+
+def test_merges_leave_the_files_of_other_years_alone(spark, scratch):
+    params = spark.createDataFrame(PARAMETERS, "parameter_code int, parameter_name string, measure string, standard_unit string")
+    typed = lambda *rows: rd.typed_readings(spark.createDataFrame(rows, DAILY_READINGS), params)
+    table = upserts.readings_table(spark, os.path.join(scratch, "current"))
+
+    def files() -> dict[str, set]:
+        found = {}
+        for folder, _, names in os.walk(table.path):
+            found.setdefault(os.path.basename(folder), set()).update(n for n in names if n.startswith("part-"))
+        return {k: v for k, v in found.items() if k.startswith("part=")}
+
+    upserts.merge_reading_batch(table, typed(*(reading("A", "S", "NO", f"{y}-01-05", "1.0") for y in (2014, 2015, 2016))))
+    before = files()
+    upserts.merge_reading_batch(table, typed(reading("A", "S", "NO", "2015-01-05", "7.0", changed="2021-01-01"), reading("A", "S", "NO", "2015-03-01", "2.0")))
+    upserts.merge_reading_batch(table, typed(reading("A", "S", "NO", "2017-01-01", "3.0")).limit(0))
+    after = files()
+    assert set(before) == set(after) == {"part=2014", "part=2015", "part=2016"}
+    assert {k for k in before if before[k] == after[k]} == {"part=2014", "part=2016"}
+    assert sorted(r.value for r in table.read().collect()) == [1.0, 1.0, 2.0, 7.0]
+    assert not [f for f in os.listdir(scratch) if "staged" in f]
 
 
 def test_storm_revisions_any_batch_order(spark, odd):
@@ -61,11 +75,10 @@ def test_storm_replayed_batch_changes_nothing(spark, scratch):
         storm(1, "A", "S", "05-MAR-15 10:00:00", "Hail", deaths=(1, 0), damage=("1K", "2K"), loaded="2016-01-01 00:00:00"),
         storm(1, "A", "S", "05-MAR-15 10:00:00", "Hail", deaths=(4, 0), damage=("3K", "2K"), loaded="2017-01-01 00:00:00"),
     ], STORM_EVENTS)
-    events = merge.MergeTable(spark, os.path.join(scratch, "events"))
-    seen = merge.MergeTable(spark, os.path.join(scratch, "seen"))
+    events, seen = upserts.event_tables(spark, scratch)
     newer, older = raw.where(F.year("loaded_at") == 2017), raw.where(F.year("loaded_at") == 2016)
     for batch in (newer, older, newer):
-        upserts.merge_event_batch(spark, events, seen, batch)
+        upserts.merge_event_batch(events, seen, batch)
     got = upserts.events_table(events, seen).collect()
     assert [(r.deliveries, r.deaths_direct, r.damage_property) for r in got] == [(2, 4, 3000.0)]
 

@@ -59,14 +59,14 @@ def test_a_stop_between_the_two_tables_counts_a_moved_event_once(spark, scratch,
     run = lambda: monthly.run_storm_impact(spark, monthly.table_stream(spark, scratch, "storm_events", STORM_EVENTS), *paths)
     assert [str(r.year_month) for r in run().collect()] == ["2015-03-01"]
     event(spark, "10-APR-15", "2015-05-01 00:00:00").write.mode("append").parquet(folder)
-    publish = merge.MergeTable.publish
+    replace = merge.MergeTable.replace
 
-    def stop(table):
+    def stop(table, rows):
         if table.path.endswith("events"):
             raise RuntimeError("stopped")
-        publish(table)
+        return replace(table, rows)
 
-    monkeypatch.setattr(merge.MergeTable, "publish", stop)
+    monkeypatch.setattr(merge.MergeTable, "replace", stop)
     with pytest.raises(Exception, match="stopped"):
         run()
     monkeypatch.undo()
