@@ -9,13 +9,11 @@ simply run again.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from envpanel.session import path_exists, remove_own
+from envpanel.session import mark_complete, open_run, path_exists, remove_own
 
 READING_KEY = ["site_id", "parameter_code", "poc", "sample_duration", "day"]
 
@@ -42,21 +40,39 @@ class MergeTable:
 
     def beside(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions that ``rows`` fall into; no other files are read."""
+        if not path_exists(self.spark, self.path):
+            return self.read()
+        self._staging()
         touched = [r[0] for r in rows.select(F.expr(self.part).cast("int")).distinct().collect()]
         here = F.col(self.PART).isin(touched)
         return self._parts().where(here | F.col(self.PART).isNull() if None in touched else here).drop(self.PART)
 
+    def _put(self, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.PART).parquet(self.path)
+
+    def _staging(self) -> str:
+        """The folder for the next rows. Rows of a run that stopped while it put them into the table are put there first."""
+        folder = open_run(self.spark, f"{self.path}-staged")
+        if path_exists(self.spark, f"{folder}/_SUCCESS"):
+            self._put(self.spark.read.parquet(folder))
+            mark_complete(self.spark, folder)
+            return self._staging()
+        return folder
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of the partitions that they fall into, and return the whole table.
 
-        They may come from the table itself, so they are written beside it first.
+        They are written beside an existing table first: a stop while files are exchanged loses nothing.
         """
-        staged = f"{self.path}-staged-{uuid.uuid4().hex}"
-        rows.select(self.schema.names).withColumn(self.PART, F.expr(self.part).cast("int")).write.parquet(staged)
-        # One task a partition or more: else every task would leave a file in each.
-        new = self.spark.read.parquet(staged).repartition(F.col(self.PART))
-        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.PART).parquet(self.path)
-        remove_own(self.spark, staged)
+        # By partition: else every task would leave a file in each.
+        new = rows.select(self.schema.names).withColumn(self.PART, F.expr(self.part).cast("int")).repartition(F.col(self.PART))
+        if path_exists(self.spark, self.path):
+            staged = self._staging()
+            new.write.mode("overwrite").parquet(staged)
+            self._put(self.spark.read.schema(new.schema).parquet(staged))
+            remove_own(self.spark, staged)
+        else:
+            self._put(new)
         return self.read()
 
 

@@ -49,10 +49,11 @@ def upsert_reading_revisions(spark: SparkSession, data_dir: str, batches: int =
     """
     raw = read_table(spark, data_dir, "daily_readings")
     typed = rd.typed_readings(raw, read_table(spark, data_dir, "monitor_parameters"))
-    sliced = hash_batches(typed, batches)
+    sliced = hash_batches(typed, batches).select("batch", *READING_COLUMNS).persist()  # every batch reads it twice
     table = readings_table(spark, job_path(spark, data_dir, "readings", "current_by_year"))
     for b in range(1, batches + 1):
         merge_reading_batch(table, sliced.where(F.col("batch") == b))
+    sliced.unpersist()
     return table.read().select(*READING_COLUMNS)
 
 

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from envpanel.operators import merge
 from envpanel.plans import upserts
 from envpanel.sources import readings as rd
 from envpanel.sources.tables import DAILY_READINGS, STORM_EVENTS, read_table
@@ -61,7 +62,26 @@ def test_merges_leave_the_files_of_other_years_alone(spark, scratch):
     assert set(before) == set(after) == {"part=2014", "part=2015", "part=2016"}
     assert {k for k in before if before[k] == after[k]} == {"part=2014", "part=2016"}
     assert sorted(r.value for r in table.read().collect()) == [1.0, 1.0, 2.0, 7.0]
-    assert not [f for f in os.listdir(scratch) if "staged" in f]
+
+
+def test_a_stop_while_files_are_exchanged_loses_nothing(spark, scratch, monkeypatch):
+    table = merge.MergeTable(spark, os.path.join(scratch, "t"), "k long, v long", "k div 10")
+    table.replace(spark.createDataFrame([(1, 1), (11, 1)], "k long, v long"))
+    put = merge.MergeTable._put
+
+    def stop(self, rows):
+        put(self, rows.limit(0))
+        os.rename(os.path.join(table.path, "part=0"), os.path.join(scratch, "gone"))  # the old files are away, the new ones not there yet
+        raise RuntimeError("stopped")
+
+    batch = spark.createDataFrame([(2, 2)], "k long, v long")
+    monkeypatch.setattr(merge.MergeTable, "_put", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        table.replace(merge.upsert(table.beside(batch), batch, ["k"]))
+    monkeypatch.undo()
+    for _ in range(2):
+        table.replace(merge.upsert(table.beside(batch), batch, ["k"]))
+        assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1), (2, 2), (11, 1)]
 
 
 def test_storm_revisions_any_batch_order(spark, odd):
