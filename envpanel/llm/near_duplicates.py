@@ -17,6 +17,7 @@ from math import ceil, comb, log, log1p
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from envpanel.session import ensure_package_on_workers
 ROWS, BATCH = 7, 28
 BLOCK = 256  # classes in each half of a block
 MARKS = 1 << 24
+PART_BYTES = 2 << 20
 
 
 def bands_for(threshold: float, miss: float) -> int:
@@ -42,6 +44,18 @@ def hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
     return rng.integers(1, 2**31, (n, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1), rng.integers(0, 2**32, (n, 1), dtype=np.uint32)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about PART_BYTES of text, the second column: hashing takes many times a batch's size."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < len(batch):
+            before = ends[first - 1] if first else 0
+            end = max(first + 1, int(np.searchsorted(ends, before + PART_BYTES, "right")))
+            yield batch.slice(first, end - first)
+            first = end
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The distinct hashed shingles of each text, sorted."""
     shingles, bounds = words.windows(*words.word_hashes(texts), size)
@@ -77,7 +91,7 @@ def describe(docs: DataFrame, size: int, n_bands: int) -> DataFrame:
     key = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sizes, ids, bands = [], [], []
             for shingles in shingle_sets(batch.column(1), size):
                 sizes.append(len(shingles))
@@ -134,7 +148,7 @@ def possibly_in(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def with_sets(docs: DataFrame, size: int, n_bands: int) -> DataFrame:
     """doc_id, shingles and signature of each text, packed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = list(shingle_sets(batch.column(1), size))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([signature(s, n_bands).tobytes() for s in sets], pa.binary())], ["doc_id", "shingles", "signature"])
 
