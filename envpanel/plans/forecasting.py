@@ -169,7 +169,10 @@ def forecast_results(spark: SparkSession, data_dir: str, anew: bool = False) ->
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(fit), m) for m in sorted(histories) if done.get(m) != histories[m]]
         for job in as_completed(jobs):
-            record(job.result())
+            if job.exception() is None:
+                record(job.result())
+    for job in jobs:
+        job.result()  # a measure that failed ends the run here, with the others recorded
     if None not in done:
         record(None)
     if not histories:

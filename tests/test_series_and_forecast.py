@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 
 import numpy as np
@@ -169,11 +170,13 @@ def planted_rows(county: str, state: str, measure: str, n: int, level: float) ->
 
 def test_stopped_forecast_run_goes_on_and_sees_new_rows(spark, monkeypatch):
     data = panel_tables(spark, planted_rows("ALDER", "N", "CO", 40, 5.0) + planted_rows("ALDER", "N", "so2", 40, 3.0) + planted_rows("BIRCH", "N", "CO", 10, 2.0))
-    fit, fitted = fc.forecast, []
+    fit, fitted, stopped, turn = fc.forecast, [], [], itertools.count(1)
 
-    def stops_at_second(hist, *args):
-        fitted.append(hist.first().measure)
-        if len(fitted) == 2:
+    def stops_at_second(hist, *args):  # measures are fitted side by side
+        measure = hist.first().measure
+        fitted.append(measure)
+        if next(turn) == 2:
+            stopped.append(measure)
             raise KeyboardInterrupt
         return fit(hist, *args)
 
@@ -181,7 +184,8 @@ def test_stopped_forecast_run_goes_on_and_sees_new_rows(spark, monkeypatch):
     with pytest.raises(KeyboardInterrupt):
         forecasting.forecast_all_series(spark, data)
     assert forecasting.forecast_all_series(spark, data).count() == 2 * 139
-    assert len(fitted) == 3 and fitted[1] == fitted[2] != fitted[0]  # the first measure isn't fitted again
+    assert len(fitted) == 3 and set(fitted) == {"CO", "so2"} and fitted[2] == stopped[0]  # the other measure isn't fitted again
+    assert fitted.count(stopped[0]) == 2
     assert forecasting.forecasts(spark, data).count() == 2 * 139 and len(fitted) == 3
     skipped = fc.failures(forecasting.forecast_results(spark, data)).collect()
     assert [tuple(r) for r in skipped] == [("BIRCH", "N", "CO", "too_short")]
