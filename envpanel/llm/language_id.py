@@ -138,7 +138,7 @@ class Models:
 
 
 def train(labelled: DataFrame, per_language: int = 1500) -> tuple[list[str], list, list[float]]:
-    """Languages, models and cross-entropy limits from text and lang, at most ``per_language`` texts of each language.
+    """Languages, models and cross-entropy limits from text and lang, at most ``per_language`` distinct texts of each language.
 
     The texts are those with the smallest hashes, so the choice doesn't hang on row order; most
     others are left out before anything is shuffled. Every tenth is kept from the model and sets
@@ -146,9 +146,9 @@ def train(labelled: DataFrame, per_language: int = 1500) -> tuple[list[str], lis
     """
     ensure_package_on_workers(labelled.sparkSession)
     labelled = labelled.filter("lang is not null and text is not null").select("lang", "text")
-    shares = labelled.groupBy("lang").agg((2**20 * F.least(F.lit(1.0), 2 * per_language / F.count("*"))).cast("long").alias("most"))
-    thinned = labelled.join(F.broadcast(shares), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(2**20)) <= F.col("most"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text") % 2**20, "text")
+    shares = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").agg((2**20 * F.least(F.lit(1.0), 2 * per_language / F.count("*"))).cast("long").alias("most"))
+    thinned = labelled.join(F.broadcast(shares), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(2**20)) <= F.col("most")).select("lang", "text").distinct()
+    order = Window.partitionBy("lang").orderBy(F.pmod(F.xxhash64("text"), F.lit(2**20)), "text")
     sample = thinned.filter(F.col("text").rlike(r"\p{L}")).withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language)
     names = ["keys", "context", "suffix", "log10", "contexts", "weights"]
 

@@ -25,6 +25,7 @@ from envpanel.session import ensure_package_on_workers
 BLOCK_WORDS = 1 << 21
 SHARD_WORDS = 1 << 22
 END = np.uint64(0x5E17E17E17E17E17)  # stands for the end of a text, and for the start of the next
+LOOKUPS = 1 << 18  # at once
 STEP = 1 / 4096  # between two quantised log10 probabilities
 
 
@@ -36,27 +37,57 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), kind)
 
 
+BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+ONES = BITS.sum(axis=1, dtype=np.uint8)  # in each byte
+PLACES = np.argsort(1 - BITS.astype(np.int8), axis=1, kind="stable")  # of a byte's first one, second one and so on
+
+
 class EliasFano(NamedTuple):
-    """A rising sequence: whole low bytes of each value, and a bitmap with a one for each value after as many zeros as its high part grows."""
+    """A rising sequence: whole low bytes of each value, and a bitmap with a one for each value after as many zeros as its high part grows.
+
+    ``ranks`` tells how many ones come before each eight bytes of the bitmap, so that single values are read without the others.
+    """
 
     low: np.ndarray
     high: np.ndarray
-    size: int
+    ranks: np.ndarray
 
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
         width, top = 0, int(values[-1]) if len(values) else 0
         while top >> (8 * width) > 8 * len(values):
             width += 1
-        bits = np.zeros((top >> (8 * width)) + len(values) + 1, bool)
+        bits = np.zeros(-(-((top >> (8 * width)) + len(values) + 1) // 64) * 64, bool)
         bits[(values >> (8 * width)) + np.arange(len(values))] = True
-        return cls(np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width]), np.packbits(bits), len(values))
-
-    def values(self) -> np.ndarray:
-        high = np.flatnonzero(np.unpackbits(self.high)) - np.arange(self.size)
-        low = np.zeros((self.size, 8), np.uint8)
-        low[:, : self.low.shape[1]] = self.low
-        return (high << (8 * self.low.shape[1])) + low.view("<i8").ravel()
+        low = np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width])
+        ones = bits.reshape(-1, 64).sum(axis=1)
+        return cls(mapped(low), mapped(np.packbits(bits)), mapped(np.cumsum(ones) - ones))
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The values at these places."""
+        group = np.searchsorted(self.ranks, places, "right") - 1
+        left = places - self.ranks[group]
+        octets = self.high.reshape(-1, 8)[group]
+        upto = np.cumsum(ONES[octets], axis=1, dtype=np.uint8)
+        which = (upto <= left[:, None].astype(np.uint8)).sum(axis=1)
+        row = np.arange(len(places))
+        octet = octets[row, which]
+        bit = 64 * group + 8 * which + PLACES[octet, left - (upto[row, which] - ONES[octet])]
+        low = np.zeros((len(places), 8), np.uint8)
+        low[:, : self.low.shape[1]] = self.low[places]
+        return ((bit - places) << (8 * self.low.shape[1])) + low.view("<i8").ravel()
+
+    def successor(self, first: np.ndarray, last: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For each of ``values``, the first place from ``first`` on and before ``last`` that holds no smaller one; ``last`` if there is none."""
+        first, last = first.copy(), last.copy()
+        active = np.flatnonzero(first < last)
+        while len(active):
+            middle = (first[active] + last[active]) // 2
+            smaller = self.at(middle) < values[active]
+            first[active[smaller]] = middle[smaller] + 1
+            last[active[~smaller]] = middle[~smaller]
+            active = active[first[active] < last[active]]
+        return first
 
 
 def mapped(array: np.ndarray) -> np.ndarray:
@@ -79,16 +110,20 @@ class Trie:
     def __init__(self, contexts: np.ndarray, successors: np.ndarray, n_words: int, log10: np.ndarray):
         self.n_words = n_words
         pointers = np.searchsorted(contexts, np.arange(n_words + 1))
-        self.pointers, self.successors = (EliasFano(mapped(x.low), mapped(x.high), x.size) for x in (EliasFano.of(pointers), EliasFano.of(contexts * n_words + successors)))
+        self.pointers, self.successors = EliasFano.of(pointers), EliasFano.of(contexts * n_words + successors)
         self.codes = mapped(np.minimum(np.rint(-log10 / STEP), 65535).astype(np.uint16))
 
     def log10(self, contexts: np.ndarray, words_: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word after its context, found as the context's first successor that isn't smaller."""
-        pointers, successors = self.pointers.values(), self.successors.values()
-        at = np.searchsorted(successors, contexts * self.n_words + words_)
-        if np.any((at < pointers[contexts]) | (at >= pointers[contexts + 1])):
-            raise KeyError("a word pair that the trie doesn't hold")
-        return self.codes[at] * -STEP
+        """Log10 probability of each word after its context, found between the context's two pointers as the first successor that isn't smaller."""
+        found = []
+        for i in range(0, len(words_), LOOKUPS):
+            context = contexts[i : i + LOOKUPS]
+            wanted, last = context * self.n_words + words_[i : i + LOOKUPS], self.pointers.at(context + 1)
+            at = self.successors.successor(self.pointers.at(context), last, wanted)
+            if np.any(at == last) or np.any(self.successors.at(at) != wanted):
+                raise KeyError("a word pair that the trie doesn't hold")
+            found.append(self.codes[at] * -STEP)
+        return np.concatenate(found) if found else np.zeros(0)
 
 
 def encode_blocks(docs: DataFrame) -> DataFrame:
@@ -182,7 +217,7 @@ def corpus_counts(blocks: DataFrame, shards: int) -> DataFrame:
         return pa.Table.from_pylist(rows, pa.schema([("block", pa.string()), ("level", pa.int64()), ("shard", pa.int64()), ("counts", pa.binary()), ("known", pa.int64()), ("once", pa.int64())]))
 
     asked = blocks.mapInArrow(ask, "level long, shard long, block string, keys binary, counts binary")
-    return asked.groupBy("level", "shard").applyInArrow(answer, "block string, level long, shard long, counts binary, known long, once long")
+    return asked.repartition(2 * shards, "level", "shard").groupBy("level", "shard").applyInArrow(answer, "block string, level long, shard long, counts binary, known long, once long")
 
 
 def score_texts(docs: DataFrame, learn: Column, prior: float = 300.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -203,7 +238,7 @@ def score_texts(docs: DataFrame, learn: Column, prior: float = 300.0, id_col: st
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     blocks = corpus.written(encode_blocks(docs), "blocks")
-    total, n_words = blocks.agg(F.coalesce(F.sum("n_learn"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+    total, n_words, n_blocks = blocks.agg(F.coalesce(F.sum("n_learn"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0)), F.count("*")).first()
     counts = corpus.written(corpus_counts(blocks, -(-n_words // SHARD_WORDS) or 1), "counts")
     known, once = counts.filter("block is null").agg(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("once"), F.lit(0))).first()
     new = (once + 1) / (total + 2)
@@ -226,7 +261,8 @@ def score_texts(docs: DataFrame, learn: Column, prior: float = 300.0, id_col: st
         sums = [np.add.reduceat(x, starts) for x in ((word > 0)[part.tokens].astype(np.int64), base[part.tokens], trie.log10(part.before, part.tokens))]
         return pa.table({"doc_id": pa.array(row["doc_ids"], block["doc_ids"].type.value_type), "learned": row["learn"], "n_tokens": row["sizes"], "n_known": sums[0], "train_tokens": [total] * len(starts), "base_score": sums[1], "score": sums[2]})
 
-    return blocks.groupBy("block").cogroup(counts.filter("block is not null").groupBy("block")).applyInArrow(score, schema)
+    by_block = [x.repartition(max(1, n_blocks), "block").groupBy("block") for x in (blocks, counts.filter("block is not null"))]
+    return by_block[0].cogroup(by_block[1]).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,12 +68,31 @@ def learn(docs: DataFrame, labels: DataFrame, most_labels: int = 8_000, least_te
     return learned
 
 
-def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", strength: float = 50.0) -> DataFrame:
+def prior_strength(sites: DataFrame, *above: str, least: float = 10.0, most: float = 1e6) -> float:
+    """How many documents of a site weigh as much as what is known of the level above it.
+
+    ``sites`` has n, bad and the columns ``above``, which name each site's parent. Shares of bad documents
+    that lie further apart than chance has them, site by site, make the prior weak; shares no further
+    apart make it strong (``most``). The estimate equates the moments of a beta-binomial distribution.
+    """
+    parents = sites.groupBy(*above).agg(
+        F.sum("n").alias("total"), (F.sum("bad") / F.sum("n")).alias("share"), (F.count("*") - 1).alias("free"),
+        F.sum(F.col("n") * F.col("n")).alias("squares"), F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("spread"),
+    )
+    chance = F.col("share") * (1 - F.col("share"))
+    beyond, room = parents.agg(
+        F.sum(F.col("spread") - F.col("total") * F.col("share") * F.col("share") - chance * F.col("free")),
+        F.sum(chance * (F.col("total") - F.col("squares") / F.col("total") - F.col("free"))),
+    ).first()
+    alike = beyond / room if room and room > 0 else 0.0
+    return min(max(1 / alike - 1, least), most) if alike > 0 else most
+
+
+def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
     """Judge each row of ``docs`` (doc_id, text, and the columns ``host`` and ``path``).
 
     ``labels`` is that of :func:`learn`. Returns doc_id, host, path, evidence (log odds of being bad by the text alone), site_share (the
-    path's share of bad documents after shrinking, ``strength`` being the number of documents that
-    weigh as much as the level above), p_bad and kept (p_bad below one half). A text without words,
+    path's share of bad documents after shrinking, see :func:`prior_strength`), p_bad and kept (p_bad below one half). A text without words,
     an empty or null one, is bad. Null hosts and paths are sites of their own. Without labels of
     both kinds only such texts are rejected.
     """
@@ -93,8 +112,10 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
     of_hosts = Window.partitionBy("site_host")
     n, bad = paths.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0.0))).first()
     overall = (bad + 0.5) / (n + 1)
-    of_host = (F.sum("bad").over(of_hosts) + strength * overall) / (F.sum("n").over(of_hosts) + strength)
-    sites = paths.select("site_host", "site_path", ((F.col("bad") + strength * of_host) / (F.col("n") + strength)).alias("site_share"))
+    for_hosts = prior_strength(paths.groupBy("site_host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
+    for_paths = prior_strength(paths, "site_host")
+    of_host = (F.sum("bad").over(of_hosts) + for_hosts * overall) / (F.sum("n").over(of_hosts) + for_hosts)
+    sites = paths.select("site_host", "site_path", ((F.col("bad") + for_paths * of_host) / (F.col("n") + for_paths)).alias("site_share"))
     log_odds = F.col("evidence") + F.log(F.col("site_share") / (1 - F.col("site_share"))) - math.log(overall / (1 - overall))
     joined = scored.join(sites, F.col("host").eqNullSafe(F.col("site_host")) & F.col("path").eqNullSafe(F.col("site_path")))
     return joined.select("doc_id", "host", "path", "evidence", "site_share", odds_to_p(log_odds).alias("p_bad")).withColumn("kept", F.col("p_bad") < 0.5)

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import hashlib
 import json
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpanel.llm import corpus
-from envpanel.session import checkpoint_root, path_exists
+from envpanel.session import job_path, path_exists
 
 
 class Rule(NamedTuple):
@@ -66,7 +65,7 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
 
 
 def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and secrets, the spans found in each text by start and then by the rules' order.
+    """doc_id, blob (the text's SHA-256) and secrets, the spans found in each text by start and then by the rules' order.
 
     ``ledger`` is the path of the ledger table, made on first use; later runs over changed or new
     rows scan only texts that it lacks. Each rule's matches are leftmost and don't overlap. A text
@@ -85,18 +84,21 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
     )
     # Most texts have no secret; only the others take part in the join. A text scanned by two runs at once is there twice.
     findings = spark.read.schema(known).parquet(ledger).filter((F.col("rules") == now) & (F.size("secrets") > 0)).dropDuplicates(["blob"])
-    return docs.select("doc_id", "blob").join(findings, "blob", "left").select("doc_id", F.coalesce("secrets", F.array().cast(findings.schema["secrets"].dataType)).alias("secrets"))
+    return docs.select("doc_id", "blob").join(findings, "blob", "left").select("doc_id", "blob", F.coalesce("secrets", F.array().cast(findings.schema["secrets"].dataType)).alias("secrets"))
 
 
 def redact(docs: DataFrame, secrets: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every span that :func:`find_secrets` returned for its doc_id replaced by ``mark``; overlapping spans give one mark."""
-    found = secrets.filter(F.size("secrets") > 0).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("__id"), F.col("secrets").alias("__secrets"))
+    """``docs`` with every span that :func:`find_secrets` returned for its doc_id and text replaced by ``mark``; overlapping spans give one mark.
+
+    Rows that share a doc_id but not a text each lose their own secrets.
+    """
+    found = secrets.filter(F.size("secrets") > 0).dropDuplicates(["doc_id", "blob"]).select(F.col("doc_id").alias("__id"), F.col("blob").alias("__blob"), F.col("secrets").alias("__secrets"))
     text = F.col(text_col)
     done = F.aggregate("__secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), lambda done, x: F.struct(
         F.greatest(done["at"], x["end"]).alias("at"),
         F.when(x["start"] >= done["at"], F.concat(done["text"], F.substring(text, done["at"] + 1, x["start"] - done["at"]), F.lit(mark))).otherwise(done["text"]).alias("text"),
     ))
-    joined = docs.join(found, docs["doc_id"] == found["__id"], "left").withColumn("__done", done)
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["__id"]) & (F.sha2(text, 256) == found["__blob"]), "left").withColumn("__done", done)
     rest = F.substring(text, F.col("__done.at") + 1, F.length(text))
     return joined.withColumn(text_col, F.when(F.col("__done").isNull(), text).otherwise(F.concat(F.col("__done.text"), rest))).select(*docs.columns)
 
@@ -110,9 +112,14 @@ def listed(secrets: Column) -> Column:
     return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
 
+def folder_ledger(spark: SparkSession, data_dir: str) -> str:
+    """The ledger that all scans of the documents in ``data_dir`` share, so that a later one scans only what is new."""
+    return job_path(spark, data_dir, "llm", "secret-ledger")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in all documents: how many of each common kind, and where they stand."""
-    found = find_secrets(corpus.table(spark, data_dir, "documents"), f"{checkpoint_root(spark)}/envpanel/llm/secret-ledger-{uuid.uuid4().hex}")
+    found = find_secrets(corpus.table(spark, data_dir, "documents"), folder_ledger(spark, data_dir))
     common = ["assign", "access", "hex"]
     return found.select(
         "doc_id", *(F.size(of_kinds(F.col("secrets"), [k])).cast("long").alias(f"n_{k}") for k in common),

@@ -82,15 +82,15 @@ def write_archives(pages: DataFrame, folder: str, level: int = 4) -> DataFrame:
 
 def members(stream) -> Iterator[bytes]:
     """The contents of each gzip member of a stream, decompressed as it is read."""
-    unzip, parts = zlib.decompressobj(wbits=31), []
+    unzip, parts, inside = zlib.decompressobj(wbits=31), [], False
     while data := stream.read(CHUNK):
         while data:
             parts.append(unzip.decompress(data))
-            data = unzip.unused_data
+            data, inside = unzip.unused_data, not unzip.eof
             if unzip.eof:
                 yield b"".join(parts)
                 unzip, parts = zlib.decompressobj(wbits=31), []
-    if any(parts):
+    if inside:
         raise EOFError("the archive ends inside a record")
 
 
@@ -114,27 +114,30 @@ def parse(member: bytes) -> dict:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Read the archives that the column ``path`` names, one task per file; a row per record (see ``RECORDS``).
+    """Read the archives of a table of path and records, one task per file; a row per record (see ``RECORDS``).
 
-    An archive that ends inside a record or holds anything but WARC records fails the job.
+    An archive that ends inside a record, has fewer or more records than the table states, or
+    holds anything but WARC records fails the job. A null in ``records`` states nothing.
     """
     ensure_package_on_workers(archives.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, {"long": pa.int64(), "boolean": pa.bool_()}.get(t, pa.string())) for n, t in (x.split() for x in RECORDS.split(", "))])
         for batch in batches:
-            for path in batch.column(0).to_pylist():
+            for path, stated in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 fs, place = FileSystem.from_uri(path)
                 with fs.open_input_stream(place, compression=None) as stream:
-                    rows = []
-                    for member in members(stream):
+                    rows, n = [], 0
+                    for n, member in enumerate(members(stream), 1):
                         rows.append(parse(member))
                         if len(rows) == 1000:
                             yield pa.RecordBatch.from_pylist(rows, schema)
                             rows = []
+                    if stated not in (None, n):
+                        raise EOFError(f"{path} has {n} records instead of {stated}")
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartitionByRange(max(1, archives.count()), "path").mapInArrow(read, RECORDS)
+    return archives.select("path", "records").repartitionByRange(max(1, archives.count()), "path").mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
