@@ -5,13 +5,10 @@ Each stage reads what the one before it wrote. All but the last return the colum
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpanel.llm import corpus, decontaminate, near_duplicates, piece_encoding, quality_classifier, secret_scan
-from envpanel.session import checkpoint_root
 
 
 def drop_bad(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +30,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each secret; n_chars follows the new text."""
-    found = secret_scan.find_secrets(docs, f"{checkpoint_root(spark)}/envpanel/llm/secret-ledger-{uuid.uuid4().hex}")
-    return secret_scan.redact(docs, found).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, with a mark in place of each secret; n_chars, if there is one, follows the new text."""
+    found = secret_scan.find_secrets(docs, secret_scan.folder_ledger(spark, sf_dir))
+    clean = secret_scan.redact(docs, found)
+    return clean.select(*[F.length("text").cast(clean.schema[c].dataType).alias(c) if c == "n_chars" else c for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
