@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from envpanel.constants import KEYS, MEASURES
+from envpanel.constants import KEYS, MEASURES, SERIES_KEYS
 from envpanel.operators import panel
+from envpanel.operators.trends import robust_trends
 from envpanel.plans import inputs
 from envpanel.session import job_path
 from envpanel.sources import readings as rd
@@ -90,6 +91,12 @@ def hottest_county_years(spark: SparkSession, data_dir: str, n: int = 20) -> Dat
     return top.select("*", F.row_number().over(Window.orderBy(*order)).alias("rank"))
 
 
+def county_measure_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long-term trend of each measure in each county, and whether it is more than chance."""
+    annual = monthly_long_panel(spark, data_dir).groupBy(*SERIES_KEYS, F.year("year_month").alias("year")).agg(round_half_even(F.avg("value"), 6).alias("value"))
+    return robust_trends(annual, SERIES_KEYS)
+
+
 # ---- SQL checks of the jobs above, over the raw tables registered under their names ----
 
 def _pivot(measures: list[str], value: str = "value") -> str:
@@ -140,6 +147,22 @@ SELECT coalesce(p.County_Name, l.County_Name) AS County_Name, coalesce(p.State_N
 FROM p FULL JOIN l ON p.County_Name = l.County_Name AND p.State_Name = l.State_Name AND p.year_month = l.year_month
 """
 
+COUNTY_MEASURE_TRENDS_SQL = f"""
+WITH a AS (
+  SELECT County_Name, State_Name, measure, year(year_month) AS year, round_even(round(avg(value) * 1e6, 3), 0) / 1e6 AS value
+  FROM ({MONTHLY_LONG_PANEL_SQL}) m GROUP BY ALL HAVING avg(value) IS NOT NULL),
+pairs AS (
+  SELECT County_Name, State_Name, measure, median((b.value - a.value) / (b.year - a.year)) AS slope, sum(sign(b.value - a.value))::BIGINT AS score
+  FROM a JOIN a b USING (County_Name, State_Name, measure) WHERE b.year > a.year GROUP BY ALL),
+ties AS (SELECT County_Name, State_Name, measure, value, count(*) AS t FROM a GROUP BY ALL),
+sizes AS (SELECT County_Name, State_Name, measure, sum(t)::BIGINT AS n, sum(t * (t - 1) * (2 * t + 5)) AS tied FROM ties GROUP BY ALL),
+scored AS (
+  SELECT *, CASE WHEN score = 0 THEN 0 ELSE (score - sign(score)) / sqrt((n * (n - 1) * (2 * n + 5) - tied) / 18) END AS z
+  FROM pairs JOIN sizes USING (County_Name, State_Name, measure))
+SELECT County_Name, State_Name, measure, n AS years, slope, score, z, CASE WHEN z > 1.96 THEN 'rising' WHEN z < -1.96 THEN 'falling' ELSE 'none' END AS trend
+FROM scored
+"""
+
 # Annual value per county, state, measure and year; gases only over ozone months.
 ANNUAL_LONG_SQL = f"""
 WITH m AS ({MONTHLY_LONG_PANEL_SQL}),

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpanel.functions.taxonomy import GROUPS
-from envpanel.operators import impact
+from envpanel.operators import impact, periods
 from envpanel.plans import inputs
 from envpanel.session import job_path
 from envpanel.sources import storms as st
-from envpanel.sources.tables import write_table
+from envpanel.sources.tables import read_table, write_table
 
 
 def storm_monthly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,21 @@ def annual_impact_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame
     return impact.annual_impact_by_type(inputs.readable_events(spark, data_dir))
 
 
+def disaster_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's storm reports merged into continuous disaster periods with their length and toll."""
+    return periods.disaster_periods(st.events_with_ends(read_table(spark, data_dir, "storm_events")))
+
+
+def disaster_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the annual disaster labels and when it was valid, written as a table.
+
+    A model can be trained again on the labels known at any time t: those with valid_from at or
+    before t and valid_to after t or NULL.
+    """
+    versions = st.delivery_versions(read_table(spark, data_dir, "storm_events"))
+    return write_table(periods.label_history(versions), job_path(spark, data_dir, "storms", "label_history"))
+
+
 # ---- SQL checks of the jobs above ----
 
 MONTHLY_IMPACT_SQL = f"""
@@ -104,6 +119,19 @@ FROM ({st.TYPED_EVENTS_SQL}) e WHERE begin_day IS NOT NULL
 GROUP BY ALL
 """
 
+DISASTER_PERIODS_SQL = f"""
+WITH e AS (
+  SELECT upper(trim(cz_name)) AS CZ_Name, upper(trim(state)) AS State, begin_day, greatest(begin_day, end_day) AS end_day,
+    coalesce(deaths_direct, 0) + coalesce(deaths_indirect, 0) AS deaths, coalesce(damage_property, 0) + coalesce(damage_crops, 0) AS damage
+  FROM ({st.TYPED_EVENTS_SQL}) t WHERE begin_day IS NOT NULL AND cz_type = 'C' AND event_group IN ({', '.join(f"'{g}'" for g in GROUPS)})),
+days AS (SELECT DISTINCT CZ_Name, State, unnest(generate_series(begin_day, end_day, INTERVAL 1 DAY))::DATE AS day FROM e),
+numbered AS (SELECT *, day - (row_number() OVER (PARTITION BY CZ_Name, State ORDER BY day))::INT AS run FROM days),
+runs AS (SELECT CZ_Name, State, min(day) AS first_day, max(day) AS last_day FROM numbered GROUP BY CZ_Name, State, run)
+SELECT r.CZ_Name, r.State, first_day, last_day, count(*) AS events, sum(deaths)::BIGINT AS deaths, sum(damage)::DOUBLE AS damage
+FROM runs r JOIN e ON e.CZ_Name = r.CZ_Name AND e.State = r.State AND begin_day BETWEEN first_day AND last_day
+GROUP BY ALL
+"""
+
 _MIX_COUNTS = ", ".join(f"sum(coalesce(Count_Event_Type_Group_{g}, 0)) AS {g}" for g in GROUPS)
 _MIX_TOTAL = " + ".join(GROUPS)
 

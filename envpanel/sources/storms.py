@@ -6,7 +6,7 @@ delivery with the greatest ``loaded_at`` wins (rows tied there are copies).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from envpanel.functions.parsing import NUMBER_PATTERN, is_amount, parse_amount, parse_event_day
@@ -41,8 +41,8 @@ def latest_deliveries(raw: DataFrame, columns: list[str] | None = None) -> DataF
     return latest.select("event_id", *[F.col(f"row.{c}").alias(c) for c in rest], F.col("row.loaded_at").alias("loaded_at"))
 
 
-def typed_events(latest: DataFrame, first_year: int = 1950) -> DataFrame:
-    """Typed columns of latest deliveries; ``begin_day`` is NULL when the begin time is unreadable."""
+def typed_events(latest: DataFrame, first_year: int = 1950, *more: Column) -> DataFrame:
+    """Typed columns of latest deliveries, and ``more``; ``begin_day`` is NULL when the begin time is unreadable."""
     return latest.select(
         "event_id",
         parse_event_day("begin_date_time", first_year).alias("begin_day"),
@@ -51,7 +51,7 @@ def typed_events(latest: DataFrame, first_year: int = 1950) -> DataFrame:
         "injuries_direct", "injuries_indirect", "deaths_direct", "deaths_indirect",
         parse_amount("damage_property").alias("damage_property"),
         parse_amount("damage_crops").alias("damage_crops"),
-        "loaded_at",
+        "loaded_at", *more,
     )
 
 
@@ -60,6 +60,20 @@ def readable_events(raw: DataFrame, first_year: int = 1950) -> DataFrame:
     return typed_events(latest_deliveries(raw), first_year).where(F.col("begin_day").isNotNull())
 
 
+def events_with_ends(raw: DataFrame, first_year: int = 1950) -> DataFrame:
+    """The same events with ``end_day``, which is NULL when the end time is unreadable."""
+    latest = latest_deliveries(raw, [*EVENT_COLUMNS, "end_date_time"])
+    return typed_events(latest, first_year, parse_event_day("end_date_time", first_year).alias("end_day")).where(F.col("begin_day").isNotNull())
+
+
+def delivery_versions(raw: DataFrame, first_year: int = 1950) -> DataFrame:
+    """Every delivery of every event, typed, with ``until``: when the event's next delivery replaced it, NULL if none did."""
+    rest = [c for c in EVENT_COLUMNS if c not in ("event_id", "loaded_at")]
+    once = raw.where("loaded_at is not null").groupBy("event_id", "loaded_at").agg(F.first(F.struct(*rest)).alias("row"))
+    until = F.lead("loaded_at").over(Window.partitionBy("event_id").orderBy("loaded_at"))
+    return typed_events(once.select("event_id", "loaded_at", "row.*", until.alias("until")), first_year, F.col("until"))
+
+
 def parse_issues(raw: DataFrame, first_year: int = 1950) -> DataFrame:
     """Events whose begin time, event type or money text the impact jobs would silently lose."""
     latest = latest_deliveries(raw)
@@ -83,17 +97,17 @@ def amount_sql(column: str) -> str:
     )
 
 
-_EVENT_DAY_SQL = (
-    "CASE WHEN year(try_strptime(begin_date_time, '%d-%b-%y %H:%M:%S')) >= 2050 "
-    "THEN (try_strptime(begin_date_time, '%d-%b-%y %H:%M:%S') - INTERVAL 100 YEAR)::DATE "
-    "WHEN year(try_strptime(begin_date_time, '%d-%b-%y %H:%M:%S')) < 1950 "
-    "THEN (try_strptime(begin_date_time, '%d-%b-%y %H:%M:%S') + INTERVAL 100 YEAR)::DATE "
-    "ELSE try_strptime(begin_date_time, '%d-%b-%y %H:%M:%S')::DATE END"
-)
+def event_day_sql(column: str) -> str:
+    time = f"try_strptime({column}, '%d-%b-%y %H:%M:%S')"
+    return (
+        f"CASE WHEN year({time}) >= 2050 THEN ({time} - INTERVAL 100 YEAR)::DATE "
+        f"WHEN year({time}) < 1950 THEN ({time} + INTERVAL 100 YEAR)::DATE ELSE {time}::DATE END"
+    )
+
 
 # SQL of the typed latest deliveries (unreadable begin days included, as NULL), for checks of the jobs.
 TYPED_EVENTS_SQL = f"""
-SELECT event_id, {_EVENT_DAY_SQL} AS begin_day, state, cz_type, cz_name, event_type,
+SELECT event_id, {event_day_sql('begin_date_time')} AS begin_day, {event_day_sql('end_date_time')} AS end_day, state, cz_type, cz_name, event_type,
   {taxonomy_sql_case('event_type')} AS event_group,
   injuries_direct, injuries_indirect, deaths_direct, deaths_indirect,
   {amount_sql('damage_property')} AS damage_property,
