@@ -7,11 +7,14 @@ scan resolves columns by name) and a scan reads only the columns a job uses.
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from envpanel.functions.parsing import nan_to_null, wall_clock_day
+
 _S, _I, _L, _D, _DT, _TS = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.DateType(), T.TimestampNTZType()
 
 
@@ -125,6 +128,38 @@ def header_layouts(spark: SparkSession, paths: list[str], encoding: str = "UTF-8
     return {r.header.removeprefix("\ufeff"): sorted(r.files) for r in first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()}
 
 
+def rows_by_layout(spark: SparkSession, paths: str | list[str], encoding: str, null_value: str | None = None) -> Iterator[tuple[str, list[str], DataFrame]]:
+    """For each header line below ``paths``: one of its files, the header's names, and the files' rows as text columns c0, c1 and so on.
+
+    Text comes through as written, line breaks and outer blanks included; a field with nothing in it is NULL and a quoted empty one is empty text.
+    """
+    for header, files in sorted(header_layouts(spark, [paths] if isinstance(paths, str) else list(paths), encoding).items()):
+        columns = next(csv.reader([header.rstrip("\r")]))
+        places = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(columns))])
+        yield files[0], columns, spark.read.schema(places).options(**CSV_TEXT, header="true", encoding=encoding, nullValue=null_value or _MISSING).csv(files)
+
+
+def read_monthly_series(spark: SparkSession, paths: str | list[str], keys: list[str], month: str = "year_month", encoding: str = "UTF-8", measure_names: dict[str, str] | None = None) -> DataFrame:
+    """Monthly CSV files, each with the ``keys``, a month and one or more measures, as one long table: keys, measure, month and value.
+
+    Columns bind by header name; every column that is neither a key nor the month is a measure, which
+    ``measure_names`` may rename. Months are taken as the date that their text starts with; rows without
+    one are left out. A value that isn't a number, such as the text null, is NULL; keys keep such texts.
+    """
+    out = None
+    for file, columns, raw in rows_by_layout(spark, paths, encoding):
+        missing = [c for c in [*keys, month] if c not in columns]
+        if missing:
+            raise ValueError(f"{file} lacks columns {missing}")
+        cells = [F.struct(F.lit((measure_names or {}).get(c, c)).alias("measure"), nan_to_null(F.col(f"c{i}").try_cast("double")).alias("value")) for i, c in enumerate(columns) if c not in [*keys, month]]
+        part = raw.select(*[F.col(f"c{columns.index(k)}").alias(k) for k in keys], wall_clock_day(f"c{columns.index(month)}").alias(month), F.explode(F.array(*cells)).alias("cell"))
+        part = part.where(F.col(month).isNotNull()).select(*keys, "cell.measure", month, "cell.value")
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        raise ValueError("no CSV files")
+    return out
+
+
 def read_delivered_csv(
     spark: SparkSession,
     paths: str | list[str],
@@ -144,14 +179,11 @@ def read_delivered_csv(
     deliveries and ``null_value`` names a text that means NULL too.
     """
     schema, out = RAW_SCHEMAS[name], None
-    for header, files in sorted(header_layouts(spark, [paths] if isinstance(paths, str) else list(paths), encoding).items()):
-        delivered = next(csv.reader([header.rstrip("\r")]))
+    for file, delivered, raw in rows_by_layout(spark, paths, encoding, null_value):
         columns = [(header_names or {}).get(c, c) for c in delivered]
         missing = [f.name for f in schema.fields if f.name not in columns]
         if missing:
-            raise ValueError(f"{files[0]} lacks columns {missing}")
-        places = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(columns))])
-        raw = spark.read.schema(places).options(**CSV_TEXT, header="true", encoding=encoding, nullValue=null_value or _MISSING).csv(files)
+            raise ValueError(f"{file} lacks columns {missing}")
         typed = raw.select(*[F.col(f"c{columns.index(f.name)}").try_cast(f.dataType).alias(f.name) for f in schema.fields])
         out = typed if out is None else out.unionByName(typed)
     return spark.createDataFrame([], schema) if out is None else out
