@@ -115,15 +115,17 @@ class Trie:
 
     def log10(self, contexts: np.ndarray, words_: np.ndarray) -> np.ndarray:
         """Log10 probability of each word after its context, found between the context's two pointers as the first successor that isn't smaller."""
+        pairs, places = np.unique(contexts * self.n_words + words_, return_inverse=True)
         found = []
-        for i in range(0, len(words_), LOOKUPS):
-            context = contexts[i : i + LOOKUPS]
-            wanted, last = context * self.n_words + words_[i : i + LOOKUPS], self.pointers.at(context + 1)
+        for i in range(0, len(pairs), LOOKUPS):
+            wanted = pairs[i : i + LOOKUPS]
+            context = wanted // self.n_words
+            last = self.pointers.at(context + 1)
             at = self.successors.successor(self.pointers.at(context), last, wanted)
             if np.any(at == last) or np.any(self.successors.at(at) != wanted):
                 raise KeyError("a word pair that the trie doesn't hold")
             found.append(self.codes[at] * -STEP)
-        return np.concatenate(found) if found else np.zeros(0)
+        return np.concatenate(found)[places] if found else np.zeros(0)
 
 
 def encode_blocks(docs: DataFrame) -> DataFrame:
