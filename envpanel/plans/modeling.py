@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from envpanel.constants import COUNT_LABEL, KEYS, MEASURES
 from envpanel.functions.parsing import round_half_even
+from envpanel.operators import forecast as fc
 from envpanel.operators import models
 from envpanel.operators import panel
-from envpanel.plans import forecasting
-from envpanel.plans.training import county_year_disaster_counts
+from envpanel.operators import series
+from envpanel.operators.importance import feature_importance
+from envpanel.plans import forecasting, inputs
+from envpanel.plans.training import annual_labels, county_year_disaster_counts, join_labels
 from envpanel.session import is_complete, job_path, mark_complete
 from envpanel.sources.tables import read_table, write_csv, write_table
 
@@ -84,12 +87,17 @@ _LOADED: dict[tuple[str, str], PipelineModel | None] = {}
 
 
 def forest_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count training rows; features with no value anywhere leave their rows out (nothing to impute from).
+    """Count training rows that a forest can be fitted on, as written; see :func:`imputable_rows`."""
+    return imputable_rows(county_year_disaster_counts(spark, data_dir), job_path(spark, data_dir, "models", "forest_training_rows"))
+
+
+def imputable_rows(training: DataFrame, path: str) -> DataFrame:
+    """Training rows, written to ``path``; features with no value anywhere leave their rows out (nothing to impute from).
 
     The rows are written first, so that the means and the many passes of the tree learner never
     recompute the chain from the raw tables.
     """
-    rows = write_table(county_year_disaster_counts(spark, data_dir), job_path(spark, data_dir, "models", "forest_training_rows"))
+    rows = write_table(training, path)
     means = panel.feature_means(rows)
     empty = [f for f, v in means.items() if v is None]
     return panel.complete_rows(rows, empty) if empty else rows
@@ -159,3 +167,44 @@ def history_to_predicted_disasters(spark: SparkSession, data_dir: str) -> DataFr
     )
     scored = models.score(model, future, output=COUNT_LABEL)
     return scored.withColumn(COUNT_LABEL, round_half_even(COUNT_LABEL, 0))
+
+
+def explain_disaster_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measures the saved forest relies on: how much worse it predicts when one measure's values change places.
+
+    No rows if there was nothing to fit the forest on.
+    """
+    model = load_forest(spark, data_dir)
+    if model is None:
+        return spark.createDataFrame([], "feature string, r2 double, shuffled_r2 double, importance double, rank int")
+    path = job_path(spark, data_dir, "models", "exchanged_places")
+    return feature_importance(model, forest_training_rows(spark, data_dir), [*KEYS, "year"], MEASURES, COUNT_LABEL, path)
+
+
+def backtest_disaster_predictions(spark: SparkSession, data_dir: str, last_known: int = 2015, years: int = 3) -> DataFrame:
+    """Disasters that the whole chain predicts for the years after ``last_known`` from earlier data alone, beside what happened.
+
+    Readings, weather and events after ``last_known`` reach neither the forest nor the forecasts of its
+    features. ``baseline`` is the county's mean count over the known years; a model that isn't
+    closer to ``actual`` gains nothing. ``predicted`` is NULL where a feature has no forecast.
+    """
+    def path(name: str) -> str:
+        return job_path(spark, data_dir, "backtest", name)
+
+    rows = inputs.panel_rows(spark, data_dir)
+    monthly = write_table(panel.monthly_long_panel(rows.where(F.year("year_month") <= last_known)), path("monthly"))
+    labels = write_table(annual_labels(spark, data_dir), path("labels"))
+    known = labels.where(F.col("year") <= last_known)
+    features = panel.annual_feature_table(panel.annual_panel(panel.monthly_wide_panel(monthly)))
+    model = fit_forest(spark, data_dir, imputable_rows(join_labels(features, known, [COUNT_LABEL]), path("training_rows")))
+
+    history = series.since(monthly).select(*series.SERIES_COLUMNS)
+    forecasts = fc.predictions(fc.forecast(history, fc.ForecastPlan(min_points=series.MIN_POINTS)))
+    future = forecasting.annual_future_features(forecasts, last_known + 1, last_known + years)
+    predicted = models.score(model, future, output="predicted").select(*KEYS, "year", "predicted")
+
+    county = [F.col("CZ_Name").alias(KEYS[0]), F.col("State").alias(KEYS[1])]
+    baseline = known.groupBy(*county).agg(F.avg(COUNT_LABEL).alias("baseline"))
+    actual = labels.where(F.col("year").between(last_known + 1, last_known + years)).select(*county, "year", F.col(COUNT_LABEL).alias("actual"))
+    found = actual.join(predicted, [*KEYS, "year"], "left").join(baseline, KEYS, "left")
+    return write_table(found.select(*KEYS, "year", "actual", "predicted", "baseline"), path("predictions"))
