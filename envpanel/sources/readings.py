@@ -50,21 +50,21 @@ def usable(annotated: DataFrame) -> Column:
     return annotated["day"].isNotNull() & annotated["measure"].isNotNull()
 
 
+def _typed() -> list[str | Column]:
+    delivered = {"unit": "units_of_measure", "changed": "date_of_last_change"}
+    return [F.col(delivered[c]).alias(c) if c in delivered else c for c in TYPED_COLUMNS]
+
+
 def typed_readings(raw: DataFrame, parameters: DataFrame) -> DataFrame:
     """One typed row per usable input row; repeats and revisions all stay."""
     a = annotate_readings(raw, parameters)
-    return a.where(usable(a)).select(
-        "site_id", "parameter_code", "poc", "sample_duration", "county_name", "state_name",
-        "measure", "day", "value",
-        F.col("units_of_measure").alias("unit"),
-        F.col("date_of_last_change").alias("changed"),
-    )
+    return a.where(usable(a)).select(*_typed())
 
 
-def quarantined_readings(raw: DataFrame, parameters: DataFrame) -> DataFrame:
-    """Input rows that cannot be typed, as delivered, with the reason (bad_date or unknown_parameter)."""
+def sorted_readings(raw: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Every input row, typed. One that is unusable has a ``reason`` (bad_date or unknown_parameter) and is there as ``delivered`` too."""
     a = annotate_readings(raw, parameters)
-    return a.where(~usable(a)).select(*raw.columns, "reason")
+    return a.select(*_typed(), F.when(~usable(a), F.col("reason")).alias("reason"), F.when(~usable(a), F.struct(*raw.columns)).alias("delivered"))
 
 
 def reading_rejects(raw: DataFrame, parameters: DataFrame) -> DataFrame:

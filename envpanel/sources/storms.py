@@ -60,6 +60,13 @@ def readable_events(raw: DataFrame, first_year: int = 1950) -> DataFrame:
     return typed_events(latest_deliveries(raw), first_year).where(F.col("begin_day").isNotNull())
 
 
+def sorted_events(raw: DataFrame) -> DataFrame:
+    """Every event's latest delivery, typed. One whose begin day can't be read has a ``reason`` and its begin time's text as ``delivered``."""
+    typed = typed_events(latest_deliveries(raw), 1950, F.col("begin_date_time").alias("delivered"))
+    bad = F.col("begin_day").isNull()
+    return typed.withColumns({"reason": F.when(bad, "bad_date"), "delivered": F.when(bad, F.col("delivered"))})
+
+
 def events_with_ends(raw: DataFrame, first_year: int = 1950) -> DataFrame:
     """The same events with ``end_day``, which is NULL when the end time is unreadable."""
     latest = latest_deliveries(raw, [*EVENT_COLUMNS, "end_date_time"])

@@ -89,18 +89,14 @@ def write_table(
     """Write ``df`` in parallel and return the written table read back.
 
     ``overwrite`` replaces an earlier output at ``path``, so a rerun never duplicates rows.
-    Reading the table back cuts the lineage; the columns keep the order of ``df``.
+    Reading the table back cuts the lineage; the columns keep the order and types of ``df``, also
+    where it is empty and partitioned, which leaves no files.
     """
     writer = df.write.mode(mode).format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    spark = df.sparkSession
-    reader = spark.read.format(fmt).options(**options)
-    if fmt != "parquet":
-        reader = reader.schema(df.schema)
-    back = reader.load(path)
-    return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in df.columns])
+    return df.sparkSession.read.format(fmt).options(**options).schema(df.schema).load(path).select(*df.columns)
 
 
 # Text comes through unchanged: quotes are doubled, line breaks and outer blanks stay.

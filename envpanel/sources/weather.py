@@ -29,9 +29,10 @@ def typed_weather(raw: DataFrame) -> DataFrame:
     return annotate_weather(raw).where(F.col("month").isNotNull()).select(*TYPED_COLUMNS)
 
 
-def quarantined_weather(raw: DataFrame) -> DataFrame:
-    """Rows whose month cannot be read (such as ``NaT``), as delivered, with a reason."""
-    return raw.where(wall_clock_day("year_month").isNull()).withColumn("reason", F.lit("bad_month"))
+def sorted_weather(raw: DataFrame) -> DataFrame:
+    """Every input row, typed. One whose month can't be read (such as ``NaT``) has a ``reason`` and its month text as ``delivered``."""
+    bad = F.col("month").isNull()
+    return annotate_weather(raw).select(*TYPED_COLUMNS, F.when(bad, "bad_month").alias("reason"), F.when(bad, F.col("year_month")).alias("delivered"))
 
 
 # SQL of the typed weather rows, for checks of the jobs.
