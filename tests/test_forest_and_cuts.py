@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from envpanel.constants import COUNT_LABEL, MEASURES
-from envpanel.operators import models
+from envpanel.operators import forest, models
 from envpanel.operators import scenarios as sc
 from envpanel.plans import learning, modeling, scenarios
 
@@ -73,3 +73,20 @@ def test_regressors_are_fitted_on_the_train_part_alone(spark):
     assert got["linear", "test"].explained_variance == pytest.approx(1) and got["linear", "test"].r2 < 0  # the test part lies 60 higher
     assert got["mean", "test"].rows == 20 and got["mean", "test"].explained_variance == 0 > got["mean", "test"].r2
     assert learning.compare_models(spark, "unused", frame.where("part = 'test'"), regressors).count() == 0
+
+
+def test_large_nodes_split_over_all_tasks_and_a_saved_forest_predicts_the_same(spark, rows, scratch):
+    settings = models.ForestSettings(trees=6, max_depth=9)
+    prepared = models.Pipeline(stages=models.forest_pipeline().getStages()[:-1]).fit(rows).transform(rows)
+    forests = [forest.grow(prepared.repartition(n), COUNT_LABEL, f"{scratch}/{n}", settings, most_rows=40) for n in (1, 5)]
+    assert [t.toDebugString for t in forests[0].trees] == [t.toDebugString for t in forests[1].trees]
+    for tree in forests[0].trees:
+        nodes = {r["id"]: r for r in tree.nodes}
+        inner = [r for r in tree.nodes if r["feature"] >= 0]
+        assert len(nodes) == 2 * len(inner) + 1 and nodes[1]["rows"] == 300
+        assert all(r["rows"] == nodes[2 * r["id"]]["rows"] + nodes[2 * r["id"] + 1]["rows"] for r in inner)
+    forests[0].write().save(f"{scratch}/saved")
+    predict = lambda model: {r.County_Name: r.prediction for r in model.transform(prepared).collect()}
+    found = predict(forests[0])
+    assert found == predict(forest.GrownForest.load(f"{scratch}/saved")) and len(found) == 300
+    assert models.regression_metrics(forests[0].transform(prepared), COUNT_LABEL, "prediction")["r2"] > 0.7
