@@ -33,23 +33,31 @@ from envpanel.sources.tables import DAILY_READINGS, STORM_EVENTS, read_table
 MONTHLY_KEYS = [*SERIES_KEYS, "year_month"]
 IMPACT_KEYS = ["CZ_Name", "State", "year_month", "Event_Type_Group"]
 IMPACT_SCHEMA = "CZ_Name string, State string, year_month date, Event_Type_Group string, Count_Storm_Events long, Total_Injuries long, Total_Deaths long, Total_Damage double"
+BATCH_BYTES = 2**30
 
 
-def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream, with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream, with a declared schema.
+
+    With ``files_per_batch`` None a batch takes files up to :data:`BATCH_BYTES`, however many they are.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*limit)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(folder)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """A raw table as a stream of its part files, or of the one file that it is."""
+    """A raw table as a stream of its part files, or of the one file that it is.
+
+    Every batch merges into the monthly tables, which costs the same for one small file as for many.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
-        return read_stream(spark, path.toString(), schema)
-    return read_stream(spark, data_dir, schema, f"{name}.parquet")
+        return read_stream(spark, path.toString(), schema, files_per_batch=None)
+    return read_stream(spark, data_dir, schema, f"{name}.parquet", None)
 
 
 def monthly_readings_stream(raw_stream: DataFrame, parameters: DataFrame) -> DataFrame:
@@ -103,12 +111,13 @@ def run_storm_impact(spark: SparkSession, raw_stream: DataFrame, events_path: st
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         latest = st.latest_deliveries(batch).persist()
         old = events.beside(latest)
-        merged = merge.merge_latest(old, latest, "event_id", "loaded_at", cols)
         touched = latest.select("event_id")
-        affected = _impact_keys(st.typed_events(old.join(touched, "event_id", "left_semi"))).union(
-            _impact_keys(st.typed_events(merged.join(touched, "event_id", "left_semi")))).distinct()
+        before = old.join(touched, "event_id", "left_semi")
+        # Kept, as both the months and the events table are made from them.
+        changed = merge.merge_latest(before, latest, "event_id", "loaded_at", cols).persist()
+        affected = _impact_keys(st.typed_events(before)).union(_impact_keys(st.typed_events(changed))).distinct().persist()
         # The batch's events in their new form, and all others as they are.
-        now = events.read().join(touched, "event_id", "left_anti").unionByName(merged.join(touched, "event_id", "left_semi"))
+        now = events.read().join(touched, "event_id", "left_anti").unionByName(changed)
         typed = st.typed_events(now).where(F.col("begin_day").isNotNull())
         keyed = typed.select("*", *[c.alias(f"__{n}") for n, c in _impact_key_columns().items()])
         hits = keyed.join(affected.select(*[F.col(k).alias(f"__{k}") for k in IMPACT_KEYS]), [f"__{k}" for k in IMPACT_KEYS], "left_semi")
@@ -117,8 +126,9 @@ def run_storm_impact(spark: SparkSession, raw_stream: DataFrame, events_path: st
         impacts.replace(merge.upsert(impacts.beside(affected), recomputed, IMPACT_KEYS))
         # The events are replaced last: after a stop the batch runs again and finds the old ones, and
         # with them every month that it touches.
-        events.replace(merged)
-        latest.unpersist()
+        events.replace(old.join(touched, "event_id", "left_anti").unionByName(changed))
+        for kept in (affected, changed, latest):
+            kept.unpersist()
 
     query = (
         raw_stream.writeStream.option("checkpointLocation", checkpoint)

@@ -182,3 +182,14 @@ def test_storm_stream_with_redeliveries_equals_batch(spark, odd):
                                      f"{work}/events", f"{work}/impact", f"{work}/checkpoint")
     expected = storms.storm_monthly_impact(spark, odd)
     assert_same_rows(spark_rows(final), spark_rows(expected, final.columns), context="stream")
+
+
+def test_small_files_of_a_table_arrive_together(spark):
+    events = [storm(i, "A", "OHIO", "05-JUN-17 10:00:00", "Flood") for i in range(12)]
+    folder = write_tables(spark, {"storm_events": events})
+    spark.read.parquet(f"{folder}/storm_events.parquet").repartition(6).write.parquet(f"{folder}/parts/storm_events.parquet")
+    batches = []
+    stream = monthly.table_stream(spark, f"{folder}/parts", "storm_events", STORM_EVENTS)
+    query = stream.writeStream.foreachBatch(lambda batch, i: batches.append(batch.count())).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert batches == [12]
