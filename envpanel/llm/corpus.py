@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from envpanel.session import checkpoint_root, ensure_package_on_workers
 
+TEXTS_AT_ONCE = 500
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -62,12 +63,17 @@ def lower_ascii(text):
 
 
 def map_texts(docs: DataFrame, rows_of: Callable[[list, list[str]], dict[str, list]], schema: str) -> DataFrame:
-    """Apply ``rows_of(ids, texts) -> columns`` to every Arrow batch of an :func:`id_and_text` frame."""
+    """Apply ``rows_of(ids, texts) -> columns`` to an :func:`id_and_text` frame, :data:`TEXTS_AT_ONCE` rows at a time.
+
+    What is made of a text can be many times its size, so a whole Arrow batch of it may not fit beside the others.
+    """
     ensure_package_on_workers(docs.sparkSession)
     types = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict(rows_of(batch.column(0).to_pylist(), batch.column(1).to_pylist()), types)
+        for whole in batches:
+            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(start, TEXTS_AT_ONCE)
+                yield pa.RecordBatch.from_pydict(rows_of(batch.column(0).to_pylist(), batch.column(1).to_pylist()), types)
 
     return docs.mapInArrow(run, schema)
