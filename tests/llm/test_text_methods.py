@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from envpanel.llm import language_id, language_model, quality_classifier, secret_scan, warc
+from envpanel.llm import language_id, language_model, quality_classifier, quality_rules, secret_scan, warc
 from tests.llm.test_text_operators import by_id, prose
 
 RNG = np.random.default_rng(3)
@@ -98,3 +98,11 @@ def test_copies_of_one_text_do_not_fill_a_languages_sample(spark):
     asked = spark.createDataFrame([(i, prose(30)) for i in range(20)], "doc_id long, text string")
     got = by_id(language_id.identify(asked, labelled, per_language=40))
     assert all(r.lang_pred == "a" and r.accepted for r in got.values())
+
+
+def test_every_trusted_text_counts_by_its_language_and_source(spark):
+    # Made up for the test: a third of the trusted texts come from a source that has half of all texts.
+    docs = spark.range(24_000).selectExpr("id doc_id", "'some words of a text' text", "'en' lang", "if(id % 2 = 0, 'a', 'b') source")
+    chosen = quality_rules.weigh(docs, docs.filter("source = 'b' or id % 4 = 0"))
+    got = {r.source: (r.n, r.weight) for r in chosen.groupBy("source").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")).collect()}
+    assert {s: n for s, (n, _) in got.items()} == {"a": 6_000, "b": 12_000} and got["a"][1] == got["b"][1] == 9_000_000
