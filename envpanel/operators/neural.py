@@ -181,35 +181,44 @@ class FourierSVR:
 
 # ------------------------------------------------------------ distributed pass
 
-def _evaluate(data: DataFrame, features: list[str], label: str, family, theta: np.ndarray,
-              held_out: np.ndarray | None, fold_col: str | None):
-    """One Spark pass: per model, the summed row loss and gradient over its training rows, and their count."""
+def packed(data: DataFrame, features: list[str], label: str, fold_col: str | None) -> DataFrame:
+    """The rows as blocks of numbers: features, label and, if there is one, the fold. So a pass needn't convert each value again."""
     ensure_package_on_workers(data.sparkSession)
-    payload = pickle.dumps((family, theta, held_out))
     cols = [*features, label] + ([fold_col] if fold_col else [])
 
+    def pack(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"block": [pdf[cols].to_numpy(dtype=float).tobytes()]})
+
+    return data.select(*cols).mapInPandas(pack, "block binary")
+
+
+def _evaluate(blocks: DataFrame, n_features: int, family, theta: np.ndarray, held_out: np.ndarray | None):
+    """One Spark pass over :func:`packed` rows: per model, the summed row loss and gradient over its training rows, and their count."""
+    payload = pickle.dumps((family, theta, held_out))
+
     def partial_sums(batches):
         fam, th, out_fold = pickle.loads(payload)
+        width = n_features + 1 + (out_fold is not None)
         loss = np.zeros(th.shape[0])
         grad = np.zeros_like(th)
         count = np.zeros(th.shape[0])
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[features].to_numpy(dtype=float)
-            y = pdf[label].to_numpy(dtype=float)
-            if out_fold is None:
-                weight = np.ones((th.shape[0], len(y)))
-            else:
-                folds = pdf[fold_col].to_numpy()
-                weight = (folds[None, :] != out_fold[:, None]).astype(float)
-            l, g = fam.rows_loss_grad(th, x, y, weight)
-            loss += l
-            grad += g
-            count += weight.sum(axis=1)
+            for block in pdf["block"]:
+                rows = np.frombuffer(block).reshape(-1, width)
+                x, y = rows[:, :n_features], rows[:, n_features]
+                if out_fold is None:
+                    weight = np.ones((th.shape[0], len(y)))
+                else:
+                    weight = (rows[:, -1][None, :] != out_fold[:, None]).astype(float)
+                l, g = fam.rows_loss_grad(th, x, y, weight)
+                loss += l
+                grad += g
+                count += weight.sum(axis=1)
         yield pd.DataFrame({"blob": [pickle.dumps((loss, grad, count))]})
 
-    parts = data.select(*cols).mapInPandas(partial_sums, "blob binary").collect()
+    parts = blocks.mapInPandas(partial_sums, "blob binary").collect()
     loss = np.zeros(theta.shape[0])
     grad = np.zeros_like(theta)
     count = np.zeros(theta.shape[0])
@@ -226,15 +235,16 @@ def train(data: DataFrame, features: list[str], label: str, family, max_iter, gt
           fold_col: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Batched L-BFGS with backtracking line search; returns the weights and the iterations used per model.
 
-    ``max_iter`` is one cap or a cap per model. ``data`` should be cached or written: every
-    iteration reads it once.
+    ``max_iter`` is one cap or a cap per model. ``data`` is read once
+    and kept as blocks of numbers, which every iteration reads.
     """
     k = family.k
     caps = np.broadcast_to(np.asarray(max_iter), (k,)).astype(int)
     theta = family.init()
+    blocks = packed(data, features, label, fold_col if held_out is not None else None).persist()
 
     def objective(th):
-        rl, rg, n = _evaluate(data, features, label, family, th, held_out, fold_col)
+        rl, rg, n = _evaluate(blocks, len(features), family, th, held_out)
         return family.objective(rl, rg, th, n)
 
     f, g = objective(theta)
@@ -297,6 +307,7 @@ def train(data: DataFrame, features: list[str], label: str, family, max_iter, gt
             | (iters >= caps)
         )
         active &= ~done
+    blocks.unpersist()
     return theta, iters
 
 
