@@ -90,3 +90,16 @@ def test_large_nodes_split_over_all_tasks_and_a_saved_forest_predicts_the_same(s
     found = predict(forests[0])
     assert found == predict(forest.GrownForest.load(f"{scratch}/saved")) and len(found) == 300
     assert models.regression_metrics(forests[0].transform(prepared), COUNT_LABEL, "prediction")["r2"] > 0.7
+
+
+def test_predictions_are_made_once_however_often_they_are_read(spark, rows, scratch):
+    model = models.grow_forest(rows, f"{scratch}/fitting", settings=models.ForestSettings(trees=3, max_depth=4))
+    assert "FlatMapGroups" not in model.transform(rows)._jdf.queryExecution().toString()
+
+
+def test_an_explanation_makes_the_training_rows_once(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(modeling, "forest_training_rows", lambda *_: made.append("rows") or "rows")
+    monkeypatch.setattr(modeling, "fit_and_save_forest", lambda spark, folder, rows: rows)
+    monkeypatch.setattr(modeling, "feature_importance", lambda model, rows, *_: (model, rows))
+    assert modeling.explain_disaster_forest(spark, "a folder without a forest") == ("rows", "rows") and made == ["rows"]
