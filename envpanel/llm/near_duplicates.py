@@ -27,7 +27,6 @@ from envpanel.session import ensure_package_on_workers
 
 ROWS, BATCH = 7, 28
 BLOCK = 256  # classes in each half of a block
-MARKS = 1 << 24
 PART_BYTES = 2 << 20
 
 
@@ -135,16 +134,6 @@ def similar_links(pairs: np.ndarray, block: pa.Table, labels: list, threshold: f
     return pa.table({"a": pa.array([x[0] for x in found], block["doc_id"].type), "b": pa.array([x[1] for x in found], block["doc_id"].type)})
 
 
-def possibly_in(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``docs`` without most of the rows whose doc_id isn't in ``keys``, found without a shuffle.
-
-    The keys' hashes are marked in a bitmap of :data:`MARKS` bits, whatever their number, which every task gets.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
-    bits = keys.groupBy(F.shiftright(place, 6).alias("__word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(xxhash64(doc_id), {MARKS}) & 63 as int)))").alias("__bits"))
-    return docs.join(F.broadcast(bits), F.shiftright(place, 6) == F.col("__word")).filter(F.expr(f"getbit(__bits, cast(pmod(xxhash64(doc_id), {MARKS}) & 63 as int)) = 1")).select(docs.columns)
-
-
 def with_sets(docs: DataFrame, size: int, n_bands: int) -> DataFrame:
     """doc_id, shingles and signature of each text, packed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,7 +218,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, miss
     firsts = buckets.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     candidates = corpus.written(buckets.join(firsts, "bucket").filter("first != doc_id").select("first", "doc_id").distinct(), "candidates")
     groups = corpus.written(with_roots(components(candidates)), "groups")
-    members = corpus.written(with_sets(possibly_in(docs, groups).join(groups.select("doc_id"), "doc_id"), size, bands_for(threshold, miss)), "sets")
+    members = corpus.written(with_sets(corpus.possibly_in(docs, groups).join(groups.select("doc_id"), "doc_id"), size, bands_for(threshold, miss)), "sets")
     links = corpus.written(links_to_least(members, candidates.groupBy("doc_id").agg(F.min("first").alias("least")), threshold, miss), "links")
     parts = groups.join(with_roots(components(links)).withColumnRenamed("component", "joined"), "doc_id", "left").withColumn("joined", F.coalesce("joined", "doc_id"))
     linked = components(links.union(links_between_parts(members, parts, threshold, miss)))

@@ -58,13 +58,22 @@ def with_counts(docs: DataFrame) -> DataFrame:
     }).drop("lines", "windows", "sorted", "places")
 
 
+def texts_of(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``trusted``. Of the other texts hardly any is sent over the network.
+
+    The ids are never broadcast, as they grow with the corpus.
+    """
+    ids = trusted.select("doc_id").distinct()
+    return corpus.possibly_in(docs, ids).join(ids.hint("merge"), "doc_id").select(docs.columns)  # a semi-join would be moved before the filter
+
+
 def weigh(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """All trusted texts with fold and weight (whole thousandths), written once.
 
     By weight, each language and source has the share of these texts that it has of ``docs``. Texts of
     one language and source weigh the same, so the weights are fitted on the numbers of such texts.
     """
-    known = corpus.written(docs.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi"), "trusted")
+    known = corpus.written(texts_of(docs, trusted), "trusted")
     cells = corpus.written(known.groupBy("lang", "source").agg(F.count("*").alias("n")), "cells").withColumn("weight", F.lit(1.0))
     for c in ("source", "lang"):
         cells = cells.join(docs.groupBy(c).agg(F.count("*").alias(f"{c}_size")), c)

@@ -106,3 +106,11 @@ def test_every_trusted_text_counts_by_its_language_and_source(spark):
     chosen = quality_rules.weigh(docs, docs.filter("source = 'b' or id % 4 = 0"))
     got = {r.source: (r.n, r.weight) for r in chosen.groupBy("source").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")).collect()}
     assert {s: n for s, (n, _) in got.items()} == {"a": 6_000, "b": 12_000} and got["a"][1] == got["b"][1] == 9_000_000
+
+
+def test_texts_that_are_not_trusted_are_left_out_before_the_shuffle(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "concat('text ', id) as text")
+    found = quality_rules.texts_of(docs, spark.range(0, 300, 7).selectExpr("id as doc_id").union(spark.range(8).selectExpr("id * 1000 as doc_id")))
+    assert {r.doc_id for r in found.collect()} == set(range(0, 300, 7)) and found.count() == 43
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("getbit")
