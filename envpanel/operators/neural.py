@@ -29,10 +29,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from envpanel.session import ensure_package_on_workers
 
+ROWS_A_TASK = 20_000
+
 
 # ------------------------------------------------------------------ families
 
@@ -181,8 +184,11 @@ class FourierSVR:
 
 # ------------------------------------------------------------ distributed pass
 
-def packed(data: DataFrame, features: list[str], label: str, fold_col: str | None) -> DataFrame:
-    """The rows as blocks of numbers: features, label and, if there is one, the fold. So a pass needn't convert each value again."""
+def packed(data: DataFrame, features: list[str], label: str, fold_col: str | None) -> RDD:
+    """The rows as blocks of numbers: features, label and, if there is one, the fold. So a pass needn't convert each value again.
+
+    Few rows are few partitions, as starting a task takes longer than adding up some thousand rows.
+    """
     ensure_package_on_workers(data.sparkSession)
     cols = [*features, label] + ([fold_col] if fold_col else [])
 
@@ -191,39 +197,32 @@ def packed(data: DataFrame, features: list[str], label: str, fold_col: str | Non
             if len(pdf):
                 yield pd.DataFrame({"block": [pdf[cols].to_numpy(dtype=float).tobytes()]})
 
-    return data.select(*cols).mapInPandas(pack, "block binary")
+    tasks = max(1, -(-data.count() // ROWS_A_TASK))
+    # As an RDD: a pass over a table would be planned anew every time.
+    return data.select(*cols).coalesce(tasks).mapInPandas(pack, "block binary").rdd.map(lambda r: bytes(r.block))
 
 
-def _evaluate(blocks: DataFrame, n_features: int, family, theta: np.ndarray, held_out: np.ndarray | None):
+def _evaluate(blocks: RDD, n_features: int, family, theta: np.ndarray, held_out: np.ndarray | None):
     """One Spark pass over :func:`packed` rows: per model, the summed row loss and gradient over its training rows, and their count."""
-    payload = pickle.dumps((family, theta, held_out))
-
-    def partial_sums(batches):
-        fam, th, out_fold = pickle.loads(payload)
-        width = n_features + 1 + (out_fold is not None)
-        loss = np.zeros(th.shape[0])
-        grad = np.zeros_like(th)
-        count = np.zeros(th.shape[0])
-        for pdf in batches:
-            for block in pdf["block"]:
-                rows = np.frombuffer(block).reshape(-1, width)
-                x, y = rows[:, :n_features], rows[:, n_features]
-                if out_fold is None:
-                    weight = np.ones((th.shape[0], len(y)))
-                else:
-                    weight = (rows[:, -1][None, :] != out_fold[:, None]).astype(float)
-                l, g = fam.rows_loss_grad(th, x, y, weight)
-                loss += l
-                grad += g
-                count += weight.sum(axis=1)
-        yield pd.DataFrame({"blob": [pickle.dumps((loss, grad, count))]})
-
-    parts = blocks.mapInPandas(partial_sums, "blob binary").collect()
-    loss = np.zeros(theta.shape[0])
-    grad = np.zeros_like(theta)
-    count = np.zeros(theta.shape[0])
-    for row in parts:
-        l, g, c = pickle.loads(row.blob)
+    width = n_features + 1 + (held_out is not None)
+
+    def partial_sums(part):
+        loss, grad, count = np.zeros(theta.shape[0]), np.zeros_like(theta), np.zeros(theta.shape[0])
+        for block in part:
+            rows = np.frombuffer(block).reshape(-1, width)
+            x, y = rows[:, :n_features], rows[:, n_features]
+            if held_out is None:
+                weight = np.ones((theta.shape[0], len(y)))
+            else:
+                weight = (rows[:, -1][None, :] != held_out[:, None]).astype(float)
+            l, g = family.rows_loss_grad(theta, x, y, weight)
+            loss += l
+            grad += g
+            count += weight.sum(axis=1)
+        yield loss, grad, count
+
+    loss, grad, count = np.zeros(theta.shape[0]), np.zeros_like(theta), np.zeros(theta.shape[0])
+    for l, g, c in blocks.mapPartitions(partial_sums).collect():
         loss += l
         grad += g
         count += c

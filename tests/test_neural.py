@@ -52,3 +52,13 @@ def test_fourier_svr_fits_within_epsilon_tube(spark):
     theta, _ = neural.train(train, FEATURES, "y", fam, 200)
     scored = neural.predict(train.withColumnRenamed("y", "label"), FEATURES, fam, theta, ["label"])
     assert models.regression_metrics(scored, "label", "prediction")["r2"] > 0.3
+
+
+def test_few_rows_are_passed_over_in_one_task_and_many_in_several(spark, monkeypatch):
+    rows = table(spark, 300, 4).repartition(6)
+    blocks = neural.packed(rows, FEATURES, "y", None)
+    assert blocks.getNumPartitions() == 1
+    found = np.concatenate([np.frombuffer(b).reshape(-1, 12) for b in blocks.collect()])
+    assert sorted(map(tuple, found)) == sorted(map(tuple, rows.collect()))
+    monkeypatch.setattr(neural, "ROWS_A_TASK", 100)
+    assert neural.packed(rows, FEATURES, "y", None).getNumPartitions() == 3
