@@ -32,7 +32,8 @@ class MergeTable:
 
     def _parts(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).withColumn(self.PART, F.lit(0))
+            # Known to be empty when a merge is planned, so nothing is joined with it.
+            return self.spark.range(1).where("false").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema], F.lit(0).alias(self.PART))
         return self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(self.PART, T.IntegerType())])).parquet(self.path)
 
     def read(self) -> DataFrame:

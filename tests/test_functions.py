@@ -93,3 +93,18 @@ def test_column_functions_stay_native(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_days_are_those_of_the_calendar_and_need_no_parser_with_a_format(spark):
+    texts, expected = [], []
+    for year in (1, 1582, 1900, 2000, 2015, 9999):
+        for month in range(14):
+            for day in (0, 1, 5, 28, 29, 30, 31, 32):
+                texts.append(f"{year:04d}-{month:02d}-{day:02d}")
+                try:
+                    expected.append(str(dt.date(year, month, day)))
+                except ValueError:
+                    expected.append(None)
+    days = one_column(spark, texts).select(parse_iso_day("x").cast("string"))
+    assert [r[0] for r in days.collect()] == expected
+    assert "gettimestamp" not in days._jdf.queryExecution().optimizedPlan().toString()

@@ -193,3 +193,11 @@ def test_small_files_of_a_table_arrive_together(spark):
     query = stream.writeStream.foreachBatch(lambda batch, i: batches.append(batch.count())).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
     assert batches == [12]
+
+
+def test_the_first_merge_into_a_table_joins_nothing(spark, scratch):
+    table = merge.MergeTable(spark, f"{scratch}/table", "k int, v double", "k")
+    rows = spark.range(5).selectExpr("cast(id as int) as k", "cast(id as double) as v")
+    merged = merge.upsert(table.beside(rows), rows, ["k"])
+    assert "Join" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(table.replace(merged)) == rows_of(rows)
