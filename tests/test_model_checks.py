@@ -82,7 +82,10 @@ def chain_tables(spark, after: float) -> str:
 def test_predictions_of_past_years_use_earlier_data_alone(spark, monkeypatch):
     grow = models.grow_forest
     monkeypatch.setattr(models, "grow_forest", lambda rows, path: grow(rows, path, settings=SMALL))
+    score, plans = models.score, []
+    monkeypatch.setattr(models, "score", lambda model, df, **named: plans.append(df._jdf.queryExecution().toString()) or score(model, df, **named))
     first, second = ({(r.County_Name, r.year): r for r in modeling.backtest_disaster_predictions(spark, chain_tables(spark, after)).collect()} for after in (1.0, 3.0))
+    assert len(plans) == 2 and not any("FlatMapGroups" in p for p in plans)  # the forecasts were made before, once
     assert set(first) == set(second) == {(f"COUNTY {c}", y) for c in range(4) for y in (2016, 2018)} | {("NEW COUNTY", 2017)}
     assert all((first[k].predicted, first[k].baseline) == (second[k].predicted, second[k].baseline) for k in first)
     for (county, year), r in second.items():
