@@ -219,3 +219,9 @@ def test_pooled_forecasts_of_one_state_equal_the_county_forecasts(spark):
 def test_linear_trend_takes_one_aggregation_after_the_monthly_one(spark, odd):
     plan = forecasting.linear_trend_forecast(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+def test_future_months_keep_the_day_or_end_with_their_month():
+    days = lambda last: [str(d) for d in fc.future_months(np.datetime64(last), 14)]
+    assert days("2011-01-01")[:2] == ["2011-02-01", "2011-03-01"] and days("2011-01-01")[-1] == "2012-03-01"
+    assert days("2011-12-31")[:4] == ["2012-01-31", "2012-02-29", "2012-03-31", "2012-04-30"]
