@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from envpanel.constants import COUNT_LABEL, MEASURES
 from envpanel.operators import forest, models
 from envpanel.operators import scenarios as sc
-from envpanel.plans import learning, modeling, scenarios
+from envpanel.plans import inputs, learning, modeling, scenarios
+from envpanel.session import beside
 
 RNG = random.Random(17)
 FEATURES = ", ".join(f"{m} double" for m in MEASURES)
@@ -103,3 +105,21 @@ def test_an_explanation_makes_the_training_rows_once(spark, monkeypatch):
     monkeypatch.setattr(modeling, "fit_and_save_forest", lambda spark, folder, rows: rows)
     monkeypatch.setattr(modeling, "feature_importance", lambda model, rows, *_: (model, rows))
     assert modeling.explain_disaster_forest(spark, "a folder without a forest") == ("rows", "rows") and made == ["rows"]
+
+
+def test_jobs_side_by_side_meet_and_fail_together(spark):
+    meet = threading.Barrier(2)
+    with beside(spark, lambda: (meet.wait(20), spark.range(3).count())[1]) as other:
+        meet.wait(20)  # only gets here if the job runs meanwhile
+    assert other.result() == 3
+    with pytest.raises(ZeroDivisionError), beside(spark, lambda: 1 / 0):
+        pass
+
+
+def test_forecasts_and_training_rows_share_one_monthly_panel(spark, sf0001, monkeypatch):
+    read, panel_rows = [], inputs.panel_rows
+    monkeypatch.setattr(modeling, "_LOADED", {})
+    monkeypatch.setattr(modeling, "is_complete", lambda *_: False)
+    monkeypatch.setattr(inputs, "panel_rows", lambda *args: read.append("rows") or panel_rows(*args))
+    modeling.history_to_predicted_disasters(spark, sf0001)
+    assert read == ["rows"]
