@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from envpanel.constants import COUNT_LABEL, MEASURES, POLLUTANT_MEASURES
 from envpanel.operators import models, panel
 from envpanel.operators import scenarios as sc
-from envpanel.plans.modeling import load_forest, projected_features
-from envpanel.session import job_path
+from envpanel.plans.modeling import load_forest, open_forest, projected_features
+from envpanel.session import beside, job_path
 from envpanel.sources.tables import read_table, write_table
 
 
@@ -46,12 +46,15 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def what_if_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the whole scenarios table; write predictions, rejects with reasons and one JSON document
     per accepted scenario. The model is loaded once for the whole table."""
-    v = write_table(validated(spark, data_dir), job_path(spark, data_dir, "what_if", "validated"))
-    write_table(sc.rejects(v), job_path(spark, data_dir, "what_if", "rejects"))
-    model = load_forest(spark, data_dir)
-    cut = sc.apply_cut(sc.ramp(sc.accepted(v), projected_features(spark, data_dir)))
-    scored = write_table(models.score(model, cut, output=COUNT_LABEL), job_path(spark, data_dir, "what_if", "predictions"))
-    write_table(sc.json_documents(scored, [*MEASURES, COUNT_LABEL]), job_path(spark, data_dir, "what_if", "documents"))
+    def checked() -> DataFrame:
+        v = write_table(validated(spark, data_dir), job_path(spark, data_dir, "what_if", "validated"))
+        write_table(sc.rejects(v), job_path(spark, data_dir, "what_if", "rejects"))
+        return v
+
+    with beside(spark, checked) as v, open_forest(spark, data_dir) as model:
+        cut = sc.apply_cut(sc.ramp(sc.accepted(v.result()), projected_features(spark, data_dir)))
+        scored = write_table(models.score(model, cut, output=COUNT_LABEL), job_path(spark, data_dir, "what_if", "predictions"))
+        write_table(sc.json_documents(scored, [*MEASURES, COUNT_LABEL]), job_path(spark, data_dir, "what_if", "documents"))
     return scored
 
 

@@ -116,6 +116,19 @@ def test_jobs_side_by_side_meet_and_fail_together(spark):
         pass
 
 
+@pytest.mark.parametrize("name", ["what_if_predictions"])
+def test_cuts_are_scored_while_the_forest_is_saved(spark, sf0001, monkeypatch, name):
+    scoring, saved, score = threading.Event(), [], models.score
+    monkeypatch.setattr(modeling, "_LOADED", {})
+    monkeypatch.setattr(modeling, "is_complete", lambda *_: False)
+    monkeypatch.setattr(modeling, "forest_training_rows", lambda *_: None)
+    monkeypatch.setattr(modeling, "fit_forest", lambda *_: "a forest")
+    monkeypatch.setattr(modeling, "save_forest", lambda _, folder, model: saved.append((model, scoring.wait(60))))
+    monkeypatch.setattr(models, "score", lambda model, *args, **named: scoring.set() or score(None, *args, **named))
+    getattr(scenarios, name)(spark, sf0001)
+    assert saved == [("a forest", True)] and list(modeling._LOADED.values()) == ["a forest"]
+
+
 def test_forecasts_and_training_rows_share_one_monthly_panel(spark, sf0001, monkeypatch):
     read, panel_rows = [], inputs.panel_rows
     monkeypatch.setattr(modeling, "_LOADED", {})
