@@ -79,7 +79,8 @@ def disasters_avoided_by_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_pollutant_cuts(spark: SparkSession, data_dir: str, percent: float = 50.0, target_year: int = 2025) -> DataFrame:
     """For every county, its pollutants ranked by the predicted disasters that halving each one would avoid."""
     versions = panel.complete_rows(sc.cut_each(projected_features(spark, data_dir), POLLUTANT_MEASURES, percent, target_year))
-    return sc.rank_cuts(models.score(load_forest(spark, data_dir), versions), POLLUTANT_MEASURES, "prediction")
+    with open_forest(spark, data_dir) as model:
+        return sc.rank_cuts(models.score(model, versions), POLLUTANT_MEASURES, "prediction")
 
 
 # ---- SQL checks of the jobs above ----
