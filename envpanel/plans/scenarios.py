@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from envpanel.constants import COUNT_LABEL, MEASURES, POLLUTANT_MEASURES
 from envpanel.operators import models, panel
 from envpanel.operators import scenarios as sc
-from envpanel.plans.modeling import load_forest, open_forest, projected_features
+from envpanel.plans.modeling import open_forest, projected_features
 from envpanel.session import beside, job_path
 from envpanel.sources.tables import read_table, write_table
 
@@ -38,9 +38,9 @@ def scenario_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut features of every accepted scenario and county year, scored by the saved forest (unrounded)."""
-    model = load_forest(spark, data_dir)
     cut = sc.apply_cut(ramped(spark, data_dir))
-    return models.score(model, cut, output=COUNT_LABEL)
+    with open_forest(spark, data_dir) as model:
+        return models.score(model, cut, output=COUNT_LABEL)
 
 
 def what_if_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def test_jobs_side_by_side_meet_and_fail_together(spark):
         pass
 
 
-@pytest.mark.parametrize("name", ["what_if_predictions", "disasters_avoided_by_cuts", "rank_pollutant_cuts"])
+@pytest.mark.parametrize("name", ["what_if_predictions", "scenario_json_documents", "disasters_avoided_by_cuts", "rank_pollutant_cuts"])
 def test_cuts_are_scored_while_the_forest_is_saved(spark, sf0001, monkeypatch, name):
     scoring, saved, score = threading.Event(), [], models.score
     monkeypatch.setattr(modeling, "_LOADED", {})
